@@ -25,7 +25,18 @@ from mobiflux.datasets import (
     POPULATION_TILE,
     folder_path,
 )
-from mobiflux.operators import analytics, cleaning, crosswalk, dimensions, health, quality, rollups, transitions
+from mobiflux.operators import (
+    analytics,
+    cleaning,
+    crosswalk,
+    dimensions,
+    graph,
+    health,
+    models,
+    quality,
+    rollups,
+    transitions,
+)
 from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import scratch_path
 from mobiflux.sources import files as file_sources
@@ -343,6 +354,38 @@ def approx_outflow_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_outflow_quantiles(movement_prov_totalday_totalfrom(spark, folder))
 
 
+# ---------------------------------------------------------------- network and models
+def province_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.province_pagerank(movement_pair_totals(spark, folder))
+
+
+def mobility_k_step_reach(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
+    return graph.mobility_k_step_reach(movement_total_probabilities(spark, folder), k)
+
+
+def od_connected_components_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.od_connected_components_daily(movement_prov_totalday(spark, folder))
+
+
+def flow_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.flow_communities(movement_pair_totals(spark, folder))
+
+
+def gravity_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    lookup = lookup_table(spark, folder)
+    pp = rollups.population_prov(population_adm_table(spark, folder), lookup)
+    dim = dimensions.ref_adm(raw.lines(COLOCATION))
+    return models.gravity_model_fit(movement_pair_totals(spark, folder), pp, dim, crosswalk.fbid2id(lookup))
+
+
+def cases_forecast_from_mobility(spark: SparkSession, folder: str) -> DataFrame:
+    daily = movement_prov_totalday(spark, folder)
+    return models.cases_forecast_from_mobility(
+        covid_prov_frame(spark, folder), daily, transitions.movement_daily_probabilities(daily)
+    )
+
+
 # ---------------------------------------------------------------- whole plans
 def load_raw_extracts(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     from mobiflux.plans import refresh
