@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobiflux.session import cut_lineage, sized_broadcast
@@ -158,6 +158,8 @@ def od_connected_components_daily(daily: DataFrame, max_iter: int = 200) -> Data
     edges = cut_lineage(links.unionByName(links.select("date", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = cut_lineage(edges.select("date", F.col("a").alias("province_id"), F.col("a").alias("component")).distinct())
     for _ in range(max_iter):
+        # The labels are one row per (day, province): partitioned by the session's
+        # shuffle settings, since they grow with the number of days.
         offered = labels.withColumnRenamed("province_id", "a").join(edges, ["date", "a"]).select(
             "date", F.col("b").alias("province_id"), F.col("component")
         )
@@ -173,46 +175,57 @@ def od_connected_components_daily(daily: DataFrame, max_iter: int = 200) -> Data
     return labels
 
 
-def flow_communities(pair_totals: DataFrame, max_iter: int = 30) -> DataFrame:
+def flow_communities(pair_totals: DataFrame, strongest: int = 3, max_iter: int = 30) -> DataFrame:
     """Communities of strong mutual movement by weighted label propagation.
 
-    Edge weight between two provinces is their crisis flow in both directions.
-    Every round, each province adopts the label carrying the largest total edge
-    weight among its neighbours (its own label counts with the weight of its
-    strongest link, which damps oscillation; ties go to the smallest label).
-    Rounds stop when no label changes or after ``max_iter``. Provinces without
-    links form their own community. Also reports each community's size.
+    The tie between two provinces is the smaller of the two directional shares:
+    the flow from a to b as a share of a's outflow to other provinces, and the
+    reverse. A tie is kept when it is among the ``strongest`` ties of either
+    province, so every province links only to its closest partners. Every round, each province adopts the label with
+    the largest total tie weight among its neighbours (its own label counts with
+    its strongest tie, which damps oscillation; ties go to the smallest label),
+    until no label changes or ``max_iter`` rounds. Provinces without strong ties
+    are their own community. Also reports each community's size.
     """
-    links = pair_totals.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
-        F.least("start_id", "end_id").alias("a"), F.greatest("start_id", "end_id").alias("b"),
-        F.col("n_crisis").cast("double").alias("w"),
+    spark = pair_totals.sparkSession
+    moves = pair_totals.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
+        "start_id", "end_id", F.col("n_crisis").cast("double").alias("flow")
     )
-    undirected = links.groupBy("a", "b").agg(F.sum("w").alias("w"))
-    edges = cut_lineage(
-        undirected.unionByName(undirected.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    out_total = moves.groupBy("start_id").agg(F.sum("flow").alias("_out"))
+    shares = moves.join(out_total, "start_id").select(
+        "start_id", "end_id", (F.col("flow") / F.col("_out")).alias("share")
     )
+    fwd = shares.select(F.col("start_id").alias("a"), F.col("end_id").alias("b"), F.col("share").alias("s_ab"))
+    rev = shares.select(F.col("end_id").alias("a"), F.col("start_id").alias("b"), F.col("share").alias("s_ba"))
+    ties = fwd.join(rev, ["a", "b"]).select("a", "b", F.least("s_ab", "s_ba").alias("w"))
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.col("w").desc(), F.col("b")))
+    top = ties.select("a", "b", "w", rank.alias("_r")).where(F.col("_r") <= strongest)
+    kept = top.select("a", "b").unionByName(top.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    edges = cut_lineage(ties.join(kept, ["a", "b"], "left_semi"))
     self_w = edges.groupBy("a").agg(F.max("w").alias("w")).select(F.col("a"), F.col("a").alias("b"), "w")
     with_self = cut_lineage(edges.unionByName(self_w))
-    nodes = _nodes(pair_totals)
+    nodes = cut_lineage(_nodes(pair_totals))
+    n = nodes.count()
     labels = cut_lineage(nodes.select(F.col("id").alias("province_id"), F.col("id").alias("community")))
-    for _ in range(max_iter):
-        votes = labels.withColumnRenamed("province_id", "b").join(with_self, "b").select(
-            F.col("a").alias("province_id"), F.col("community"), F.col("w")
-        )
-        scored = votes.groupBy("province_id", "community").agg(F.sum("w").alias("score"))
-        best = scored.groupBy("province_id").agg(
-            F.min_by("community", F.struct(-F.col("score"), F.col("community"))).alias("community")
-        )
-        new = cut_lineage(
-            labels.join(best.withColumnRenamed("community", "_best"), "province_id", "left").select(
-                "province_id", F.coalesce("_best", "community").alias("community")
+    with bounded_state(spark, max(n, 1)):
+        for _ in range(max_iter):
+            votes = labels.withColumnRenamed("province_id", "b").join(with_self, "b").select(
+                F.col("a").alias("province_id"), F.col("community"), F.col("w")
             )
-        )
-        changed = new.join(labels.withColumnRenamed("community", "_old"), "province_id").where(
-            F.col("community") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+            scored = votes.groupBy("province_id", "community").agg(F.sum("w").alias("score"))
+            best = scored.groupBy("province_id").agg(
+                F.min_by("community", F.struct(-F.col("score"), F.col("community"))).alias("_best")
+            )
+            new = cut_lineage(
+                labels.join(best, "province_id", "left").select(
+                    "province_id", F.coalesce("_best", "community").alias("community")
+                )
+            )
+            changed = new.join(labels.withColumnRenamed("community", "_old"), "province_id").where(
+                F.col("community") != F.col("_old")
+            ).limit(1).count()
+            labels = new
+            if changed == 0:
+                break
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("province_id", "community", "community_size")

@@ -148,3 +148,36 @@ SELECT date, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE delay > 48 * 3600000000
        CAST(floor(MAX(delay) / 3600000000.0) AS BIGINT) AS max_delay_hours
 FROM d GROUP BY 1
 """
+
+
+# Content columns of the stored line tables (everything but the file identity).
+LINE_TABLE_COLUMNS = {
+    "movement_rows": "row_no country date_time start_polygon_id start_polygon_name end_polygon_id end_polygon_name "
+    "length_km n_baseline n_crisis n_difference percent_change",
+    "population_rows": "row_no country date_time polygon_id polygon_name n_baseline n_crisis density_baseline "
+    "density_crisis n_difference percent_change",
+    "tile_movement_rows": "row_no country date_time start_quadkey end_quadkey length_km n_crisis n_baseline tile_size",
+    "tile_population_rows": "row_no country date_time quadkey lat lon n_baseline n_crisis density_baseline density_crisis",
+    "colocation_rows": "row_no country polygon1_id polygon1_name latitude_1 longitude_1 polygon2_id polygon2_name "
+    "latitude_2 longitude_2 link_value",
+}
+
+
+def _fingerprint_sql(table: str) -> str:
+    cols = ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in LINE_TABLE_COLUMNS[table].split())
+    return (
+        f"SELECT '{table}' AS dataset, source_path, source_member, COUNT(*) AS n_lines, "
+        f"md5(string_agg(concat_ws(chr(1), {cols}), chr(2) ORDER BY row_no)) AS h "
+        f"FROM {table} GROUP BY source_path, source_member"
+    )
+
+
+DUPLICATE_FILES_SQL = f"""
+WITH f AS ({" UNION ALL ".join(_fingerprint_sql(t) for t in LINE_TABLE_COLUMNS)}),
+g AS (SELECT dataset, n_lines, h, COUNT(*) AS copies,
+             arg_min(source_path, (source_path, source_member IS NOT NULL, source_member)) AS first_path,
+             arg_min(source_member, (source_path, source_member IS NOT NULL, source_member)) AS first_member
+      FROM f GROUP BY ALL HAVING COUNT(*) >= 2)
+SELECT f.dataset, f.source_path AS path, f.source_member AS member, g.copies, g.first_path, g.first_member
+FROM f JOIN g USING (dataset, n_lines, h)
+"""

@@ -470,6 +470,7 @@ COVID_PROV_WEEKLY_GROWTH_SQL = health.COVID_PROV_WEEKLY_GROWTH_SQL.format(**_SOU
 HEALTH_SERIES_GAPS_SQL = health.HEALTH_SERIES_GAPS_SQL.format(**_SOURCES)
 INGEST_REJECTS_BY_FILE_SQL = quality.INGEST_REJECTS_BY_FILE_SQL
 DUPLICATE_RAW_LINES_SQL = quality.DUPLICATE_RAW_LINES_SQL
+DUPLICATE_FILES_SQL = quality.DUPLICATE_FILES_SQL
 LATE_ARRIVALS_BY_DAY_SQL = quality.LATE_ARRIVALS_BY_DAY_SQL.format(
     movement_filter=cleaning._read_lines_sql(folder_path(MOVEMENT_ADM))
     + " AND country = 'IT' AND n_crisis IS NOT NULL AND n_crisis <> ''"
@@ -488,3 +489,40 @@ UNION ALL
 SELECT 'population_name', polygon_name, COUNT(*) FROM ({cleaning.POPULATION_ADM_SQL})
 WHERE polygon_name NOT IN (SELECT fb_province_name FROM ({crosswalk.FBNAME2ID_SQL})) GROUP BY 1, 2
 """
+
+
+def _counts_sql(rows: list[tuple[str, str, str]], with_kind: bool) -> str:
+    parts = []
+    for name, kind, sql in rows:
+        kind_col = f", '{kind}' AS kind" if with_kind else ""
+        parts.append(f"SELECT '{name}' AS name{kind_col}, (SELECT COUNT(*) FROM ({sql})) AS n_rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+_LOADED = [
+    ("movement_adm", "table", cleaning.MOVEMENT_ADM_SQL),
+    ("population_adm", "table", cleaning.POPULATION_ADM_SQL),
+] + [
+    (f"iss_{i}", "table", f"SELECT * FROM ({health.HEALTH_SERIES_SQL}) WHERE indicator = '{i}'")
+    for i in ("deceduti", "ricoveri", "positivi", "terapia_intensiva")
+] + [("province_lookup", "table", LOAD_PROVINCE_LOOKUP_SQL)]
+_VIEWS = [
+    ("movement_prov_totalfrom", "view", MOVEMENT_PROV_TOTALFROM_SQL),
+    ("movement_prov_totalday", "view", MOVEMENT_PROV_TOTALDAY_SQL),
+    ("movement_prov_totalday_totalfrom", "view", MOVEMENT_PROV_TOTALDAY_TOTALFROM_SQL),
+    ("movement_daily_probabilities", "view", MOVEMENT_DAILY_PROBABILITIES_SQL),
+    ("movement_total_probabilities", "view", MOVEMENT_TOTAL_PROBABILITIES_SQL),
+    ("movement_weekra_probabilities", "view", MOVEMENT_WEEKRA_PROBABILITIES_SQL),
+]
+_PREPARED = [
+    ("fbid2id", "table", FBID2ID_SQL),
+    ("fbname2id", "table", FBNAME2ID_SQL),
+    ("issname2id", "table", ISSNAME2ID_SQL),
+    ("movement_prov", "table", MOVEMENT_PROV_SQL),
+    ("population_prov", "table", POPULATION_PROV_SQL),
+    ("covid_prov", "table", COVID_PROV_SQL),
+] + _VIEWS
+LOAD_RAW_EXTRACTS_SQL = _counts_sql(_LOADED, with_kind=False)
+PREPARE_PROVINCE_TABLES_SQL = _counts_sql(_PREPARED, with_kind=True)
+REBUILD_WAREHOUSE_SQL = _counts_sql(_LOADED + _PREPARED, with_kind=True)
+OPEN_WAREHOUSE_SQL = _counts_sql(_VIEWS, with_kind=False)

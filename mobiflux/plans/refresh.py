@@ -173,6 +173,9 @@ def incremental_refresh_movement_prov(
 ) -> DataFrame:
     """Merge files that arrived after ``cutoff`` into the stored ``movement_prov``.
 
+    ``cutoff`` is an ISO-8601 instant; give its offset (for example
+    '2020-07-01T00:00:00Z') so the session time zone cannot shift it.
+
     Touched days are those holding any loaded line of a file that arrived after
     the cutoff. Those days are recomputed from every read file - old and new
     contributions summed before rounding - and written over the same day
@@ -185,7 +188,7 @@ def incremental_refresh_movement_prov(
     wh = Warehouse(spark, warehouse_root)
     root = DEFAULT_ROOT if root is None else root
     lookup = wh.table("province_lookup")
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.lit(cutoff).cast("timestamp")
     new_files = sized_broadcast(
         listing.where(F.col("modified_at") > cut).select(F.col("path").alias("_p"), F.col("member").alias("_m"))
     )
