@@ -93,8 +93,6 @@ def covid_mobility_panel(covid: DataFrame, daily_from: DataFrame) -> DataFrame:
         F.col("cases"),
         F.lit(None).cast("int").alias("n_crisis"),
         F.lit(None).cast("int").alias("n_baseline"),
-        F.lit(True).alias("_has_cases"),
-        F.lit(False).alias("_has_move"),
     )
     moves = daily_from.select(
         F.col("start_id").alias("province_id"),
@@ -102,8 +100,6 @@ def covid_mobility_panel(covid: DataFrame, daily_from: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("cases"),
         "n_crisis",
         "n_baseline",
-        F.lit(False).alias("_has_cases"),
-        F.lit(True).alias("_has_move"),
     )
     return cases.unionByName(moves).groupBy("province_id", "date").agg(
         F.max("cases").alias("cases"),
@@ -289,7 +285,7 @@ SELECT date, start_id, n_crisis, (n_crisis - mean) / sd AS z FROM s
 WHERE n >= 7 AND sd > 0 AND abs((n_crisis - mean) / sd) > 3
 """
 
-APPROX_DISTINCT_TILES_DAILY_SQL = """
+DISTINCT_TILES_DAILY_SQL = """
 SELECT CAST(date_time AS DATE) AS date, CAST(COUNT(DISTINCT quadkey) AS DOUBLE) AS n_tiles
 FROM ({population_tile}) GROUP BY 1
 """

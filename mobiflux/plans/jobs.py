@@ -455,7 +455,7 @@ MOVEMENT_WEEKLY_TRANSITION_MATRIX_SQL = transitions.MOVEMENT_WEEKLY_TRANSITION_M
 TILE_DAILY_PROBABILITIES_SQL = transitions.TILE_DAILY_PROBABILITIES_SQL.format(**_SOURCES)
 MOVEMENT_TILE_ROLLUP_SQL = rollups.MOVEMENT_TILE_ROLLUP_SQL.format(**_SOURCES)
 POPULATION_TILE_ROLLUP_SQL = rollups.POPULATION_TILE_ROLLUP_SQL.format(**_SOURCES)
-APPROX_DISTINCT_TILES_DAILY_SQL = analytics.APPROX_DISTINCT_TILES_DAILY_SQL.format(**_SOURCES)
+DISTINCT_TILES_DAILY_SQL = analytics.DISTINCT_TILES_DAILY_SQL.format(**_SOURCES)
 TILE_PAIR_HEAVY_HITTERS_SQL = analytics.TILE_PAIR_HEAVY_HITTERS_SQL.format(**_SOURCES)
 MOVEMENT_NET_FLOW_DAILY_SQL = analytics.MOVEMENT_NET_FLOW_DAILY_SQL.format(**_SOURCES)
 SELF_LOOP_SHARE_DAILY_SQL = analytics.SELF_LOOP_SHARE_DAILY_SQL.format(**_SOURCES)
