@@ -10,6 +10,7 @@ from mobiflux.functions.expressions import (
     is_present,
     is_read_member,
     long_sum,
+    month_of,
     parent_dir,
     parse_day,
     parse_float,
@@ -30,6 +31,7 @@ __all__ = [
     "is_present",
     "is_read_member",
     "long_sum",
+    "month_of",
     "parent_dir",
     "parse_day",
     "parse_float",

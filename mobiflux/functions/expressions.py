@@ -104,6 +104,11 @@ def day_of(c: str | Column) -> Column:
     return col(c).cast("date")
 
 
+def month_of(c: str | Column) -> Column:
+    """First day of the calendar month of a date or zone-less timestamp."""
+    return F.trunc(col(c).cast("date"), "month")
+
+
 def week_start(day: str | Column) -> Column:
     """Monday on or before a date."""
     d = col(day)

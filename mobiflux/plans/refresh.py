@@ -7,7 +7,7 @@
 * :func:`rebuild_warehouse` - both, end to end.
 * :func:`open_warehouse` - re-register the views over stored tables.
 * :func:`incremental_refresh_movement_prov` - merge files that arrived after a
-  cutoff into the stored ``movement_prov`` by rewriting only the touched days.
+  cutoff into the stored ``movement_prov`` by rewriting only the touched months.
 
 Each returns a small report DataFrame (relation name, kind, row count).
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflux.datasets import BY_TABLE, DEFAULT_ENABLED, HEALTH_INDICATORS, folder_path
-from mobiflux.functions import day_of
+from mobiflux.functions import month_of
 from mobiflux.operators import cleaning, crosswalk, rollups, transitions
 from mobiflux.operators.health import clean_health_series
 from mobiflux.plans.warehouse import Warehouse
@@ -31,7 +31,7 @@ from mobiflux.sources.lookup import lookup_text
 log = logging.getLogger(__name__)
 
 HEALTH_TABLE = "health_series"  # one stored table, partitioned by indicator
-DAY = "day"  # partition column of movement_prov
+MONTH = "month"  # partition column of movement_prov: first day of the month
 VIEW_NAMES = (
     "movement_prov_totalfrom",
     "movement_prov_totalday",
@@ -64,8 +64,14 @@ def stored_movement_prov(wh: Warehouse) -> DataFrame:
 
 
 def write_movement_prov(wh: Warehouse, mp: DataFrame) -> DataFrame:
-    """Full refresh of ``movement_prov``, stored partitioned by calendar day."""
-    wh.write_table("movement_prov", mp.withColumn(DAY, day_of("date_time")), partition_by=[DAY])
+    """Full refresh of ``movement_prov``, stored partitioned by calendar month.
+
+    A month holds at most slots x provinces^2 rows per day whatever the raw
+    volume, so rows are hash-partitioned by month first: one file per month, not
+    one per task, and an incremental refresh rewrites whole months.
+    """
+    by_month = mp.withColumn(MONTH, month_of("date_time")).repartition(MONTH)
+    wh.write_table("movement_prov", by_month, partition_by=[MONTH])
     return stored_movement_prov(wh)
 
 
@@ -176,11 +182,11 @@ def incremental_refresh_movement_prov(
     ``cutoff`` is an ISO-8601 instant; give its offset (for example
     '2020-07-01T00:00:00Z') so the session time zone cannot shift it.
 
-    Touched days are those holding any loaded line of a file that arrived after
-    the cutoff. Those days are recomputed from every read file - old and new
-    contributions summed before rounding - and written over the same day
-    partitions of the stored table; other days are left untouched. Rerunning with
-    the same cutoff rewrites the same days with the same rows.
+    Touched months are those holding any loaded line of a file that arrived after
+    the cutoff. Those months are recomputed from every read file - old and new
+    contributions summed before rounding - and written over the same month
+    partitions of the stored table; other months are left untouched. Rerunning
+    with the same cutoff rewrites the same months with the same rows.
     """
     from mobiflux.datasets import DEFAULT_ROOT, MOVEMENT_ADM
     from mobiflux.session import sized_broadcast
@@ -198,13 +204,10 @@ def incremental_refresh_movement_prov(
         (lines["source_path"] == new_files["_p"]) & lines["source_member"].eqNullSafe(new_files["_m"]),
         "left_semi",
     )
-    touched_days = (
-        new_lines.select(F.to_date(F.substring(F.col("date_time"), 1, 10)).alias(DAY)).distinct()
-    )
-    touched = sized_broadcast(touched_days)
-    day_col = F.to_date(F.substring(F.col("date_time"), 1, 10))
-    affected = lines.withColumn(DAY, day_col).join(touched, DAY, "left_semi").drop(DAY)
+    raw_month = F.to_date(F.concat(F.substring(F.col("date_time"), 1, 7), F.lit("-01")))
+    touched = sized_broadcast(new_lines.select(raw_month.alias(MONTH)).distinct())
+    affected = lines.withColumn(MONTH, raw_month).join(touched, MONTH, "left_semi").drop(MONTH)
     typed = affected.select(*cleaning.typed_columns(MOVEMENT_ADM))
-    recomputed = rollups.movement_prov(typed, lookup).withColumn(DAY, day_of("date_time"))
-    wh.overwrite_partitions("movement_prov", recomputed, [DAY])
+    recomputed = rollups.movement_prov(typed, lookup).withColumn(MONTH, month_of("date_time")).repartition(MONTH)
+    wh.overwrite_partitions("movement_prov", recomputed, [MONTH])
     return stored_movement_prov(wh)

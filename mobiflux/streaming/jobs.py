@@ -12,7 +12,7 @@ Sinks:
 * appends (typed tables) use Spark's exactly-once file sink;
 * maintained roll-ups keep their running sums in the streaming state store (no
   watermark: a late line still updates an earlier total) and upsert the changed
-  keys into a day-partitioned warehouse table from ``foreachBatch``. Each batch
+  keys into a month-partitioned warehouse table from ``foreachBatch``. Each batch
   carries absolute values, so replaying a batch after a restart rewrites the
   same rows.
 """
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mobiflux.datasets import DEFAULT_ROOT, MOVEMENT_ADM, POPULATION_ADM, DatasetSpec
-from mobiflux.functions import day_of
+from mobiflux.functions import month_of
 from mobiflux.operators import cleaning, crosswalk, rollups
 from mobiflux.operators.health import clean_health_series
 from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import cut_lineage
 
-DAY = "day"
+MONTH = "month"  # partition column of the maintained tables
 
 
 # ---------------------------------------------------------------- sources
@@ -102,25 +102,25 @@ def stream_ingest_health(lines: DataFrame, key_list: DataFrame, table_path: str,
 
 
 # ---------------------------------------------------------------- maintained roll-ups
-def upsert_days(wh: Warehouse, name: str, updates: DataFrame, keys: list[str]) -> list:
-    """Merge ``updates`` (absolute values per key, with a ``day`` column) into a day-partitioned table.
+def upsert_months(wh: Warehouse, name: str, updates: DataFrame, keys: list[str]) -> list:
+    """Merge ``updates`` (absolute values per key, with a ``month`` column) into a month-partitioned table.
 
-    Only the touched day partitions are read and rewritten. The merged rows are
+    Only the touched month partitions are read and rewritten. The merged rows are
     checkpointed first, so the overwrite never reads the files it replaces.
-    Returns the touched days.
+    Returns the touched months.
     """
     updates = cut_lineage(updates)
-    days = [r[DAY] for r in updates.select(DAY).distinct().collect()]
-    if not days:
+    months = [r[MONTH] for r in updates.select(MONTH).distinct().collect()]
+    if not months:
         return []
     if not wh.has_table(name):
-        wh.write_table(name, updates, partition_by=[DAY])
-        return days
-    current = wh.table(name).where(F.col(DAY).isin(days))
+        wh.write_table(name, updates.repartition(MONTH), partition_by=[MONTH])
+        return months
+    current = wh.table(name).where(F.col(MONTH).isin(months))
     kept = current.join(updates.select(*keys), keys, "left_anti")
-    merged = cut_lineage(kept.unionByName(updates.select(*current.columns)))
-    wh.overwrite_partitions(name, merged, [DAY])
-    return days
+    merged = cut_lineage(kept.unionByName(updates.select(*current.columns)).repartition(MONTH))
+    wh.overwrite_partitions(name, merged, [MONTH])
+    return months
 
 
 def _rounded(agg: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -158,8 +158,8 @@ def stream_movement_prov(
     wh = Warehouse(lines.sparkSession, warehouse_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _rounded(batch, MOVEMENT_KEYS, MOVEMENT_MEASURES).withColumn(DAY, day_of("date_time"))
-        upsert_days(wh, "movement_prov", rows, MOVEMENT_KEYS)
+        rows = _rounded(batch, MOVEMENT_KEYS, MOVEMENT_MEASURES).withColumn(MONTH, month_of("date_time"))
+        upsert_months(wh, "movement_prov", rows, MOVEMENT_KEYS)
 
     return _maintain(sums, checkpoint, on_batch)
 
@@ -173,8 +173,8 @@ def stream_population_prov(
     wh = Warehouse(lines.sparkSession, warehouse_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _rounded(batch, POPULATION_KEYS, POPULATION_MEASURES).withColumn(DAY, day_of("date_time"))
-        upsert_days(wh, "population_prov", rows, POPULATION_KEYS)
+        rows = _rounded(batch, POPULATION_KEYS, POPULATION_MEASURES).withColumn(MONTH, month_of("date_time"))
+        upsert_months(wh, "population_prov", rows, POPULATION_KEYS)
 
     return _maintain(sums, checkpoint, on_batch)
 
@@ -185,7 +185,7 @@ def stream_daily_outflow(
     """Keep each province's daily outflow current.
 
     A day's outflow sums the rounded per-slot province flows, so each batch first
-    upserts ``movement_prov`` and then recomputes the touched days of
+    upserts ``movement_prov`` and then recomputes the touched months of
     ``daily_outflow`` from the stored slot values.
     """
     resolved = crosswalk.resolve_od(cleaning.clean(lines, MOVEMENT_ADM, root), crosswalk.fbid2id(lookup))
@@ -193,17 +193,17 @@ def stream_daily_outflow(
     wh = Warehouse(lines.sparkSession, warehouse_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _rounded(batch, MOVEMENT_KEYS, MOVEMENT_MEASURES).withColumn(DAY, day_of("date_time"))
-        days = upsert_days(wh, "movement_prov", rows, MOVEMENT_KEYS)
-        if not days:
+        rows = _rounded(batch, MOVEMENT_KEYS, MOVEMENT_MEASURES).withColumn(MONTH, month_of("date_time"))
+        months = upsert_months(wh, "movement_prov", rows, MOVEMENT_KEYS)
+        if not months:
             return
-        slots = wh.table("movement_prov").where(F.col(DAY).isin(days)).drop(DAY)
+        slots = wh.table("movement_prov").where(F.col(MONTH).isin(months)).drop(MONTH)
         daily = rollups.movement_prov_totalday_totalfrom(rollups.movement_prov_totalday(slots))
-        out = daily.withColumn(DAY, F.col("date"))
+        out = daily.withColumn(MONTH, month_of("date")).repartition(MONTH)
         if wh.has_table("daily_outflow"):
-            wh.overwrite_partitions("daily_outflow", cut_lineage(out), [DAY])
+            wh.overwrite_partitions("daily_outflow", cut_lineage(out), [MONTH])
         else:
-            wh.write_table("daily_outflow", out, partition_by=[DAY])
+            wh.write_table("daily_outflow", out, partition_by=[MONTH])
 
     return _maintain(sums, checkpoint, on_batch)
 

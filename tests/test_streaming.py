@@ -48,7 +48,7 @@ def test_maintained_movement_prov_equals_batch(spark, scratch):
     )
     batch = rollups.movement_prov(cleaning.clean(all_lines, MOVEMENT_ADM), lookup)
     wh = Warehouse(spark, root)
-    stored = wh.table("movement_prov").drop("day")
+    stored = wh.table("movement_prov").drop("month")
     assert as_bag(tuple(r) for r in stored.collect()) == as_bag(tuple(r) for r in batch.collect())
     daily = rollups.movement_prov_totalday_totalfrom(rollups.movement_prov_totalday(batch))
     out = wh.table("daily_outflow").select("date", "start_id", "n_crisis", "n_baseline")
