@@ -64,7 +64,8 @@ def province_pagerank(
     between steps falls below ``tol``.
     """
     spark = pair_totals.sparkSession
-    nodes = cut_lineage(_nodes(pair_totals))
+    pair_totals = cut_lineage(pair_totals.select("start_id", "end_id", "n_crisis"))
+    nodes = _nodes(pair_totals)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "province_id string, rank double")
@@ -85,10 +86,8 @@ def province_pagerank(
         )
         return teleport.unionByName(moved).groupBy("id").agg(F.sum("rank").alias("rank"))
 
-    state = cut_lineage(
-        nodes.select("id", F.lit(1.0 / n).alias("rank")).unionByName(
-            spark.createDataFrame([(_VIRTUAL, 0.0)], "id string, rank double")
-        )
+    state = nodes.select("id", F.lit(1.0 / n).alias("rank")).unionByName(
+        spark.createDataFrame([(_VIRTUAL, 0.0)], "id string, rank double")
     )
     done = 0
     with bounded_state(spark, n):
@@ -117,6 +116,7 @@ def mobility_k_step_reach(total_probabilities: DataFrame, k: int = 7) -> DataFra
     taken by repeated squaring, each product a join on the middle province and a
     sum per (start, end), keeping only entries of paths that exist.
     """
+    total_probabilities = cut_lineage(total_probabilities.select("start_id", "end_id", "n_crisis_prob"))
     probs = total_probabilities.select(
         "start_id", "end_id", F.coalesce(F.col("n_crisis_prob"), F.lit(0.0)).alias("p")
     )
@@ -149,29 +149,35 @@ def od_connected_components_daily(daily: DataFrame, max_iter: int = 200) -> Data
     """Per day, the connected components of positive flows between different provinces.
 
     Each province starts with its own id as label and repeatedly takes the
-    smallest label among itself and its neighbours that day, until no label
-    changes; the label is then the smallest id in its component.
+    smallest label among itself and its neighbours that day, then the label of
+    its label (pointer jumping), until no label changes; the label is then the
+    smallest id in its component.
     """
     links = daily.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
         "date", F.col("start_id").alias("a"), F.col("end_id").alias("b")
     )
     edges = cut_lineage(links.unionByName(links.select("date", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = cut_lineage(edges.select("date", F.col("a").alias("province_id"), F.col("a").alias("component")).distinct())
-    for _ in range(max_iter):
-        # The labels are one row per (day, province): partitioned by the session's
-        # shuffle settings, since they grow with the number of days.
-        offered = labels.withColumnRenamed("province_id", "a").join(edges, ["date", "a"]).select(
-            "date", F.col("b").alias("province_id"), F.col("component")
-        )
-        new = cut_lineage(
-            labels.unionByName(offered).groupBy("date", "province_id").agg(F.min("component").alias("component"))
-        )
-        changed = new.join(labels.withColumnRenamed("component", "_old"), ["date", "province_id"]).where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    # One label per (day, province): bounded by the calendar and the crosswalk.
+    with bounded_state(edges.sparkSession, labels.count()):
+        for _ in range(max_iter):
+            offered = labels.withColumnRenamed("province_id", "a").join(edges, ["date", "a"]).select(
+                "date", F.col("b").alias("province_id"), F.col("component")
+            )
+            hooked = labels.unionByName(offered).groupBy("date", "province_id").agg(F.min("component").alias("component"))
+            # Pointer jumping: also take the label of one's label, halving the distance to the root.
+            parents = hooked.select("date", F.col("province_id").alias("component"), F.col("component").alias("_up"))
+            new = cut_lineage(
+                hooked.join(parents, ["date", "component"], "left").select(
+                    "date", "province_id", F.least("component", F.coalesce("_up", "component")).alias("component")
+                )
+            )
+            changed = new.join(labels.withColumnRenamed("component", "_old"), ["date", "province_id"]).where(
+                F.col("component") != F.col("_old")
+            ).limit(1).count()
+            labels = new
+            if changed == 0:
+                break
     return labels
 
 
@@ -188,6 +194,7 @@ def flow_communities(pair_totals: DataFrame, strongest: int = 3, max_iter: int =
     are their own community. Also reports each community's size.
     """
     spark = pair_totals.sparkSession
+    pair_totals = cut_lineage(pair_totals.select("start_id", "end_id", "n_crisis"))
     moves = pair_totals.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
         "start_id", "end_id", F.col("n_crisis").cast("double").alias("flow")
     )
@@ -204,7 +211,7 @@ def flow_communities(pair_totals: DataFrame, strongest: int = 3, max_iter: int =
     edges = cut_lineage(ties.join(kept, ["a", "b"], "left_semi"))
     self_w = edges.groupBy("a").agg(F.max("w").alias("w")).select(F.col("a"), F.col("a").alias("b"), "w")
     with_self = cut_lineage(edges.unionByName(self_w))
-    nodes = cut_lineage(_nodes(pair_totals))
+    nodes = _nodes(pair_totals)
     n = nodes.count()
     labels = cut_lineage(nodes.select(F.col("id").alias("province_id"), F.col("id").alias("community")))
     with bounded_state(spark, max(n, 1)):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflux.functions import day_of
-from mobiflux.session import cut_lineage
+from mobiflux.session import cut_lineage, sized_broadcast
 
 
 def ols_statistics(df: DataFrame, features: list[str], target: str) -> tuple[np.ndarray, np.ndarray, float, float, int]:
@@ -58,7 +58,7 @@ def fit_ols(df: DataFrame, features: list[str], target: str) -> dict:
 def province_centroids(ref_adm: DataFrame, id_map: DataFrame) -> DataFrame:
     """Mean location of each province's regions (regions resolved through the id aliases)."""
     return (
-        ref_adm.join(F.broadcast(id_map), ref_adm["polygon_id"] == id_map["fb_province_id"])
+        ref_adm.join(sized_broadcast(id_map), ref_adm["polygon_id"] == id_map["fb_province_id"])
         .groupBy("province_id")
         .agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
     )
@@ -79,8 +79,8 @@ def gravity_design(pair_totals: DataFrame, population: DataFrame, centroids: Dat
     ``population`` has (province_id, pop); ``centroids`` (province_id, lat, lon).
     Both are bounded by the number of provinces.
     """
-    pops = F.broadcast(population)
-    cents = F.broadcast(centroids)
+    pops = sized_broadcast(population)
+    cents = sized_broadcast(centroids)
     pairs = pair_totals.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0))
     o = pops.select(F.col("province_id").alias("start_id"), F.col("pop").alias("pop_o"))
     d = pops.select(F.col("province_id").alias("end_id"), F.col("pop").alias("pop_d"))

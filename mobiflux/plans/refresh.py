@@ -204,9 +204,15 @@ def incremental_refresh_movement_prov(
         (lines["source_path"] == new_files["_p"]) & lines["source_member"].eqNullSafe(new_files["_m"]),
         "left_semi",
     )
-    raw_month = F.to_date(F.concat(F.substring(F.col("date_time"), 1, 7), F.lit("-01")))
-    touched = sized_broadcast(new_lines.select(raw_month.alias(MONTH)).distinct())
-    affected = lines.withColumn(MONTH, raw_month).join(touched, MONTH, "left_semi").drop(MONTH)
+    # The touched months are few (bounded by the calendar); as 'yyyy-MM' prefixes of
+    # the raw text they become StringStartsWith filters that reach the scan.
+    prefixes = sorted(r["m"] for r in new_lines.select(F.substring("date_time", 1, 7).alias("m")).distinct().collect())
+    if not prefixes:
+        return stored_movement_prov(wh)
+    in_touched = F.lit(False)
+    for p in prefixes:
+        in_touched = in_touched | F.col("date_time").startswith(p)
+    affected = lines.where(in_touched)
     typed = affected.select(*cleaning.typed_columns(MOVEMENT_ADM))
     recomputed = rollups.movement_prov(typed, lookup).withColumn(MONTH, month_of("date_time")).repartition(MONTH)
     wh.overwrite_partitions("movement_prov", recomputed, [MONTH])
