@@ -9,14 +9,16 @@ import os
 
 import pytest
 
-from mobiflux.plans import jobs
+from mobiflux.plans import jobs, steps
 from tests.conftest import as_bag, duck_over
 
 JOB_SQL = {
-    name: getattr(jobs, f"{name.upper()}_SQL")
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and hasattr(jobs, f"{name.upper()}_SQL")
+    (module.__name__, name): getattr(module, f"{name.upper()}_SQL")
+    for module in (jobs, steps)
+    for name, fn in inspect.getmembers(module, inspect.isfunction)
+    if fn.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
 }
+MODULES = {jobs.__name__: jobs, steps.__name__: steps}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -30,15 +32,16 @@ def con(folder):
 
 
 def test_every_job_with_sql_is_covered():
-    assert len(JOB_SQL) >= 50
-    assert "movement_daily_probabilities" in JOB_SQL
+    assert len(JOB_SQL) >= 75
+    assert (jobs.__name__, "movement_daily_probabilities") in JOB_SQL
 
 
-@pytest.mark.parametrize("name", sorted(JOB_SQL))
-def test_job_matches_sql(spark, folder, con, name, scratch):
-    fn = getattr(jobs, name)
+@pytest.mark.parametrize("key", sorted(JOB_SQL), ids=lambda k: k[1])
+def test_job_matches_sql(spark, folder, con, key, scratch):
+    module, name = key
+    fn = getattr(MODULES[module], name)
     kwargs = {"warehouse_root": os.path.join(scratch, "wh")} if "warehouse_root" in inspect.signature(fn).parameters else {}
     df = fn(spark, folder, **kwargs)
-    res = con.execute(JOB_SQL[name])
+    res = con.execute(JOB_SQL[key])
     assert df.columns == [d[0] for d in res.description]
     assert as_bag(tuple(r) for r in df.collect()) == as_bag(res.fetchall())
