@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 # Alias lists in the crosswalk are separated by a literal pipe; split takes a regex.
 ALIAS_SEPARATOR = r"\|"
 
-# Raw time layouts written by the data provider.
-SLOT_FORMAT = "yyyy-MM-dd HH:mm"
-DAY_FORMAT = "yyyy-MM-dd"
+# Raw time layouts written by the data provider: 'yyyy-MM-dd HH:mm' for slots and
+# 'yyyy-MM-dd' for days; both are checked by pattern before casting.
 
 # Accepted numeric text: plain decimals and exponent form, with an optional sign.
 _NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -82,7 +81,8 @@ def parse_slot(c: str | Column, field: str = "date_time") -> Column:
     The result has no zone, so the session time zone cannot shift it.
     """
     c = col(c)
-    return F.when(c.rlike(_SLOT_PATTERN), F.to_timestamp_ntz(c, F.lit(SLOT_FORMAT))).otherwise(
+    # The pattern admits only 'yyyy-MM-dd HH:mm', which a plain cast parses without a formatter.
+    return F.when(c.rlike(_SLOT_PATTERN), c.cast("timestamp_ntz")).otherwise(
         F.raise_error(F.concat(F.lit(f"bad time in {field}: '"), F.coalesce(c, F.lit("NULL")), F.lit("'"))).cast(
             "timestamp_ntz"
         )
@@ -92,7 +92,7 @@ def parse_slot(c: str | Column, field: str = "date_time") -> Column:
 def parse_day(c: str | Column, field: str) -> Column:
     """'yyyy-MM-dd' text to the TIMESTAMP_NTZ of its midnight; malformed text fails."""
     c = col(c)
-    return F.when(c.rlike(_DAY_PATTERN), F.to_timestamp_ntz(c, F.lit(DAY_FORMAT))).otherwise(
+    return F.when(c.rlike(_DAY_PATTERN), c.cast("date").cast("timestamp_ntz")).otherwise(
         F.raise_error(F.concat(F.lit(f"bad date in {field}: '"), F.coalesce(c, F.lit("NULL")), F.lit("'"))).cast(
             "timestamp_ntz"
         )
