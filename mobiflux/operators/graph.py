@@ -16,9 +16,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiflux.session import cut_lineage, sized_broadcast
+from mobiflux.session import cut_lineage
 
 _VIRTUAL = "\u0000dangling"  # carrier of the mass held by nodes without out-edges
+BROADCAST_EDGES = 5_000_000  # edge lists up to this many rows are broadcast to every step
 
 
 @contextmanager
@@ -77,7 +78,9 @@ def province_pagerank(
     dangling = nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti")
     to_carrier = dangling.select(F.col("id").alias("src"), F.lit(_VIRTUAL).alias("dst"), F.lit(1.0).alias("p"))
     from_carrier = nodes.select(F.lit(_VIRTUAL).alias("src"), F.col("id").alias("dst"), F.lit(damping / n).alias("p"))
-    transitions = sized_broadcast(cut_lineage(flow.unionByName(to_carrier).unionByName(from_carrier)))
+    transitions = cut_lineage(flow.unionByName(to_carrier).unionByName(from_carrier))
+    if transitions.count() <= BROADCAST_EDGES:  # counted once on the materialised edges
+        transitions = F.broadcast(transitions)
     teleport = nodes.select(F.col("id"), F.lit((1.0 - damping) / n).alias("rank"))
 
     def step(state: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
-# Upper bound on rows for a side that is broadcast after a size check.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest planner size estimate (bytes) for which a join side is broadcast up front.
+BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
@@ -49,16 +49,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after counting the rows of a dimension-like side.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (no job is run)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    Beyond the limit the side is returned unhinted, so Spark plans a shuffle join
-    (with adaptive skew splitting) instead of shipping an unbounded table.
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint only for a side whose planner size estimate is small.
+
+    Dimension-like inputs (the crosswalk maps, expected file lists) are estimated
+    from their file sizes and get the hint. Anything else is returned unhinted:
+    adaptive execution then measures the side at run time and broadcasts it only
+    if it is actually small, and otherwise plans a shuffle join whose skewed
+    partitions it splits.
     """
     from pyspark.sql import functions as F
 
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
