@@ -4,14 +4,12 @@ from mobiflux.functions.expressions import (
     ALIAS_SEPARATOR,
     base_name,
     day_of,
-    empty_to_null,
     epoch_micros_ntz,
     file_date,
     is_present,
     is_read_member,
     long_sum,
     month_of,
-    parent_dir,
     parse_day,
     parse_float,
     parse_slot,
@@ -25,14 +23,12 @@ __all__ = [
     "ALIAS_SEPARATOR",
     "base_name",
     "day_of",
-    "empty_to_null",
     "epoch_micros_ntz",
     "file_date",
     "is_present",
     "is_read_member",
     "long_sum",
     "month_of",
-    "parent_dir",
     "parse_day",
     "parse_float",
     "parse_slot",

@@ -49,11 +49,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
-def empty_to_null(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(c != F.lit(""), c)
-
-
 def is_present(c: str | Column) -> Column:
     """True when a raw text field holds something (neither NULL nor '')."""
     c = col(c)
@@ -119,11 +114,6 @@ def base_name(path: str | Column) -> Column:
     return F.substring_index(col(path), "/", -1)
 
 
-def parent_dir(path: str | Column) -> Column:
-    """Everything before the last '/', or '' for a bare name."""
-    return F.regexp_extract(col(path), r"^(.*)/[^/]*$", 1)
-
-
 def is_read_member(path: str | Column, member: str | Column) -> Column:
     """Which delivered files the loader reads.
 

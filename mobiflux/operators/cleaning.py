@@ -108,7 +108,7 @@ def clean_colocation(raw: DataFrame, root: str | None = DEFAULT_ROOT) -> DataFra
 # ---------------------------------------------------------------------------
 
 
-def _read_lines_sql(folder: str) -> str:
+def read_lines_sql(folder: str) -> str:
     prefix = folder.rstrip("/") + "/"
     n = len(prefix)
     return (
@@ -138,7 +138,7 @@ def _typed_sql(spec: DatasetSpec) -> str:
 
 def dataset_sql(spec: DatasetSpec, raw_table: str, root: str = DEFAULT_ROOT) -> str:
     return (
-        f"SELECT {_typed_sql(spec)} FROM {raw_table} WHERE {_read_lines_sql(folder_path(spec, root))} "
+        f"SELECT {_typed_sql(spec)} FROM {raw_table} WHERE {read_lines_sql(folder_path(spec, root))} "
         f"AND country = '{spec.country}' AND {spec.required} IS NOT NULL AND {spec.required} <> ''"
     )
 

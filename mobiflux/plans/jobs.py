@@ -15,7 +15,6 @@ tables; the test suite compares the jobs against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mobiflux.datasets import (
     COLOCATION,
@@ -37,6 +36,7 @@ from mobiflux.operators import (
     rollups,
     transitions,
 )
+from mobiflux.functions import parse_slot
 from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import scratch_path
 from mobiflux.sources import files as file_sources
@@ -298,7 +298,7 @@ def ingest_rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     loaded = cleaning.loadable(raw.lines(MOVEMENT_ADM), MOVEMENT_ADM).select(
-        "source_path", "source_member", cleaning.typed_columns(MOVEMENT_ADM)[0]
+        "source_path", "source_member", parse_slot("date_time").alias("date_time")
     )
     return quality.late_arrivals_by_day(loaded, raw.listing())
 
@@ -472,12 +472,12 @@ INGEST_REJECTS_BY_FILE_SQL = quality.INGEST_REJECTS_BY_FILE_SQL
 DUPLICATE_RAW_LINES_SQL = quality.DUPLICATE_RAW_LINES_SQL
 DUPLICATE_FILES_SQL = quality.DUPLICATE_FILES_SQL
 LATE_ARRIVALS_BY_DAY_SQL = quality.LATE_ARRIVALS_BY_DAY_SQL.format(
-    movement_filter=cleaning._read_lines_sql(folder_path(MOVEMENT_ADM))
+    movement_filter=cleaning.read_lines_sql(folder_path(MOVEMENT_ADM))
     + " AND country = 'IT' AND n_crisis IS NOT NULL AND n_crisis <> ''"
 )
-REF_ADM_SQL = dimensions.REF_ADM_SQL_TEMPLATE.format(read_filter=cleaning._read_lines_sql(folder_path(COLOCATION)))
+REF_ADM_SQL = dimensions.REF_ADM_SQL_TEMPLATE.format(read_filter=cleaning.read_lines_sql(folder_path(COLOCATION)))
 REF_TILE_SQL = dimensions.REF_TILE_SQL_TEMPLATE.format(
-    read_filter=cleaning._read_lines_sql(folder_path(POPULATION_TILE))
+    read_filter=cleaning.read_lines_sql(folder_path(POPULATION_TILE))
 )
 UNMATCHED_POLYGON_REPORT_SQL = f"""
 SELECT 'movement_start' AS source, start_polygon_id AS value, COUNT(*) AS n_rows FROM ({cleaning.MOVEMENT_ADM_SQL})

@@ -40,8 +40,6 @@ VIEW_NAMES = (
     "movement_total_probabilities",
     "movement_weekra_probabilities",
 )
-MAP_TABLES = ("fbid2id", "fbname2id", "issname2id")
-PROVINCE_TABLES = ("movement_prov", "population_prov", "covid_prov")
 
 
 def _report(spark: SparkSession, rows: list[tuple], with_kind: bool) -> DataFrame:

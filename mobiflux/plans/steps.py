@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mobiflux.datasets import COLOCATION, MOVEMENT_ADM, folder_path
 from mobiflux.functions import file_date, is_present, parse_day, parse_slot
 from mobiflux.operators import cleaning, crosswalk, rollups, transitions
-from mobiflux.operators.cleaning import _read_lines_sql
+from mobiflux.operators.cleaning import read_lines_sql
 from mobiflux.plans import jobs
 from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import scratch_path, sized_broadcast
@@ -180,7 +180,7 @@ def publish_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL
-_MOVE_READ = _read_lines_sql(folder_path(MOVEMENT_ADM))
+_MOVE_READ = read_lines_sql(folder_path(MOVEMENT_ADM))
 _MOVE_COLS = ", ".join(_MOVE_FIELDS)
 
 SCAN_CSV_SQL = f"SELECT source_path, row_no, {_MOVE_COLS} FROM movement_rows WHERE {_MOVE_READ} AND source_member IS NULL"
@@ -207,7 +207,7 @@ DATE_TO_MIDNIGHT_SQL = (
 DATE_FROM_FILENAME_SQL = (
     "SELECT source_path, source_member, CAST(strptime(regexp_extract(regexp_replace(coalesce(source_member, "
     "source_path), '^.*/', ''), '([^_]*)[.]csv$', 1), '%Y-%m-%d') AS TIMESTAMP) AS date_time FROM "
-    f"(SELECT DISTINCT source_path, source_member FROM colocation_rows WHERE {_read_lines_sql(folder_path(COLOCATION))})"
+    f"(SELECT DISTINCT source_path, source_member FROM colocation_rows WHERE {read_lines_sql(folder_path(COLOCATION))})"
 )
 TAG_SOURCE_KEY_SQL = """
 WITH keys AS (SELECT unnest(string_split(line, ',')) AS key FROM health_key_list),

@@ -33,7 +33,7 @@ def raw_lines_schema(columns: tuple[str, ...]) -> T.StructType:
     return T.StructType(fields)
 
 
-def _make_parser(columns: tuple[str, ...], required: tuple[str, ...], base_len: int, batch_rows: int):
+def make_parser(columns: tuple[str, ...], required: tuple[str, ...], base_len: int, batch_rows: int):
     """Build the per-partition parser; a closure over plain values only."""
 
     def parse(batches):
@@ -131,7 +131,7 @@ def read_raw_lines(
         )
         .select("path", "content")
     )
-    parser = _make_parser(tuple(columns), tuple(required), len(base), OUTPUT_BATCH_ROWS)
+    parser = make_parser(tuple(columns), tuple(required), len(base), OUTPUT_BATCH_ROWS)
     return files.mapInArrow(parser, raw_lines_schema(tuple(columns)))
 
 
@@ -147,7 +147,7 @@ def read_health_lines(spark: SparkSession, raw_root: str, paths: list[str]) -> D
     files = spark.read.format("binaryFile").load(
         [escape_glob(f"{raw_root.rstrip('/')}/{p}") for p in paths]
     ).select("path", "content")
-    parser = _make_parser(columns, columns, len(base), OUTPUT_BATCH_ROWS)
+    parser = make_parser(columns, columns, len(base), OUTPUT_BATCH_ROWS)
     return files.mapInArrow(parser, raw_lines_schema(columns))
 
 

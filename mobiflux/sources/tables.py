@@ -116,13 +116,3 @@ class RawFolder:
 
         return read_key_list(self.spark, self.key_list_path)
 
-
-def typed(source, spec: DatasetSpec) -> DataFrame:
-    """Typed table of ``spec`` from either raw source."""
-    from mobiflux.operators.cleaning import clean
-
-    return clean(source.lines(spec), spec, getattr(source, "root", DEFAULT_ROOT))
-
-
-def only_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])

@@ -55,7 +55,7 @@ def raw_file_stream(
     max_files_per_trigger: int = 20,
 ) -> DataFrame:
     """Raw lines of CSV and ZIP files arriving directly in ``raw_root/relative_folder``."""
-    from mobiflux.sources.archive import OUTPUT_BATCH_ROWS, _make_parser, raw_lines_schema
+    from mobiflux.sources.archive import OUTPUT_BATCH_ROWS, make_parser, raw_lines_schema
     from mobiflux.sources.files import escape_glob, qualified
 
     base = qualified(spark, raw_root).rstrip("/") + "/"
@@ -66,7 +66,7 @@ def raw_file_stream(
         .where(F.col("path").endswith(".csv") | F.col("path").endswith(".zip"))
         .select("path", "content")
     )
-    parser = _make_parser(tuple(columns), tuple(required), len(base), OUTPUT_BATCH_ROWS)
+    parser = make_parser(tuple(columns), tuple(required), len(base), OUTPUT_BATCH_ROWS)
     return files.mapInArrow(parser, raw_lines_schema(tuple(columns)))
 
 
