@@ -19,12 +19,12 @@ from mobiflux.operators.cleaning import lies_directly_in
 
 log = logging.getLogger(__name__)
 
-_GLOB_SPECIALS = "\\[]{}*?"
+GLOB_SPECIALS = "\\[]{}*?"
 
 
 def escape_glob(path: str) -> str:
     """Escape Hadoop glob characters so folder names such as '[Legacy] ...' are literal."""
-    return "".join("\\" + ch if ch in _GLOB_SPECIALS else ch for ch in path)
+    return "".join("\\" + ch if ch in GLOB_SPECIALS else ch for ch in path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -31,6 +31,7 @@ from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import cut_lineage
 
 MONTH = "month"  # partition column of the maintained tables
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 # ---------------------------------------------------------------- sources
@@ -54,16 +55,36 @@ def raw_file_stream(
     required: tuple[str, ...] = (),
     max_files_per_trigger: int = 20,
 ) -> DataFrame:
-    """Raw lines of CSV and ZIP files arriving directly in ``raw_root/relative_folder``."""
+    """Raw lines of CSV and ZIP files arriving directly in ``raw_root/relative_folder``.
+
+    The streaming file source is pointed at the deepest ancestor folder whose name
+    holds no glob characters and lists recursively; files are then kept by path.
+    (An escaped glob such as '\\[Legacy\\]' as the stream's own path makes every
+    task of a micro-batch read every file of it.)
+    """
     from mobiflux.sources.archive import OUTPUT_BATCH_ROWS, make_parser, raw_lines_schema
-    from mobiflux.sources.files import escape_glob, qualified
+    from mobiflux.sources.files import GLOB_SPECIALS, escape_glob, qualified
 
     base = qualified(spark, raw_root).rstrip("/") + "/"
+    parts = [p for p in relative_folder.strip("/").split("/") if p]
+    plain = []
+    for part in parts:
+        if any(ch in GLOB_SPECIALS for ch in part):
+            break
+        plain.append(part)
+    listen = "/".join([raw_root.rstrip("/"), *plain])
+    folder_prefix = base + "/".join(parts) + "/"
     files = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(escape_glob(f"{raw_root.rstrip('/')}/{relative_folder}"))
-        .where(F.col("path").endswith(".csv") | F.col("path").endswith(".zip"))
+        .option("recursiveFileLookup", "true")
+        .load(escape_glob(listen))
+        .where(
+            F.col("path").startswith(folder_prefix)
+            & (F.locate("/", F.col("path"), len(folder_prefix) + 1) == 0)
+            & (F.col("path").endswith(".csv") | F.col("path").endswith(".zip"))
+        )
         .select("path", "content")
     )
     parser = make_parser(tuple(columns), tuple(required), len(base), OUTPUT_BATCH_ROWS)

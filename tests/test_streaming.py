@@ -67,3 +67,34 @@ def test_appended_typed_table_is_exactly_once(spark, scratch):
         src = streaming.landed_line_stream(spark, landing, SCHEMA)
         streaming.run_until_caught_up(streaming.stream_ingest(src, MOVEMENT_ADM, table, ckpt))
     assert spark.read.parquet(table).count() == 4
+
+
+def test_raw_csv_and_zip_files_stream_like_the_batch_reader(spark, scratch):
+    import zipfile
+
+    from mobiflux.sources.archive import read_raw_lines
+
+    raw_root = os.path.join(scratch, "raw")
+    folder = os.path.join(raw_root, FOLDER)
+    os.makedirs(folder)
+    header = ",".join(COLS)
+
+    def text(rows):
+        return header + "\n" + "".join(",".join(r) + "\n" for r in rows)
+
+    ckpt, table = os.path.join(scratch, "ckpt"), os.path.join(scratch, "t")
+    with open(os.path.join(folder, "m0.csv"), "w") as fh:
+        fh.write(text(FILES[0]))
+    with zipfile.ZipFile(os.path.join(folder, "week.zip"), "w") as zf:
+        zf.writestr("m1.csv", text(FILES[1]))
+        zf.writestr(".hidden.csv", text(FILES[1]))
+    src = streaming.raw_file_stream(spark, raw_root, FOLDER, MOVEMENT_ADM.raw_fields, (MOVEMENT_ADM.required,))
+    streaming.run_until_caught_up(streaming.stream_ingest(src, MOVEMENT_ADM, table, ckpt))
+    with open(os.path.join(folder, "m2.csv"), "w") as fh:
+        fh.write(text(FILES[2]))
+    src = streaming.raw_file_stream(spark, raw_root, FOLDER, MOVEMENT_ADM.raw_fields, (MOVEMENT_ADM.required,))
+    streaming.run_until_caught_up(streaming.stream_ingest(src, MOVEMENT_ADM, table, ckpt))
+    batch = cleaning.clean(read_raw_lines(spark, raw_root, FOLDER, MOVEMENT_ADM.raw_fields), MOVEMENT_ADM)
+    got = as_bag(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == as_bag(tuple(r) for r in batch.collect())
+    assert batch.count() == 4
