@@ -54,7 +54,7 @@ def _nodes(pairs: DataFrame) -> DataFrame:
 
 
 def province_pagerank(
-    pair_totals: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 600, chain: int = 10
+    pair_totals: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 600, chain: int = 5
 ) -> DataFrame:
     """PageRank over all-time crisis flow between different provinces.
 
@@ -239,3 +239,39 @@ def flow_communities(pair_totals: DataFrame, strongest: int = 3, max_iter: int =
                 break
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("province_id", "community", "community_size")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB). ``{movement_total_probabilities}`` and
+# ``{movement_prov_totalday}`` are filled with the upstream relations.
+# ---------------------------------------------------------------------------
+def k_step_reach_sql(k: int = 7) -> str:
+    """Q^k by k chained products, each summed per (start, end)."""
+    steps = ["m1 AS (SELECT start_id, end_id, p FROM q)"]
+    for i in range(2, k + 1):
+        steps.append(
+            f"m{i} AS (SELECT a.start_id, b.end_id, SUM(a.p * b.p) AS p FROM m{i - 1} a "
+            f"JOIN q b ON b.start_id = a.end_id GROUP BY 1, 2 HAVING SUM(a.p * b.p) > 0)"
+        )
+    return (
+        "WITH t AS ({movement_total_probabilities}),\n"
+        "pos AS (SELECT start_id, end_id, coalesce(n_crisis_prob, 0.0) AS p FROM t WHERE coalesce(n_crisis_prob, 0.0) > 0),\n"
+        "nodes AS (SELECT start_id AS id FROM t UNION SELECT end_id FROM t),\n"
+        "q AS (SELECT * FROM pos UNION ALL SELECT id, id, 1.0 FROM nodes WHERE id NOT IN (SELECT start_id FROM pos)),\n"
+        + ",\n".join(steps)
+        + f"\nSELECT start_id, end_id, p AS prob FROM m{k}"
+    )
+
+
+MOBILITY_K_STEP_REACH_SQL = k_step_reach_sql(7)
+
+OD_CONNECTED_COMPONENTS_DAILY_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT date, start_id AS a, end_id AS b FROM ({movement_prov_totalday})
+  WHERE start_id <> end_id AND n_crisis > 0
+  UNION SELECT date, end_id, start_id FROM ({movement_prov_totalday}) WHERE start_id <> end_id AND n_crisis > 0),
+r(date, src, dst) AS (
+  SELECT DISTINCT date, a, a FROM e
+  UNION SELECT r.date, r.src, e.b FROM r JOIN e ON e.date = r.date AND e.a = r.dst)
+SELECT date, src AS province_id, MIN(dst) AS component FROM r GROUP BY 1, 2
+"""

@@ -453,6 +453,10 @@ MOVEMENT_TOTAL_PROBABILITIES_SQL = transitions.MOVEMENT_TOTAL_PROBABILITIES_SQL.
 MOVEMENT_WEEKRA_PROBABILITIES_SQL = transitions.MOVEMENT_WEEKRA_PROBABILITIES_SQL.format(**_SOURCES)
 MOVEMENT_WEEKLY_TRANSITION_MATRIX_SQL = transitions.MOVEMENT_WEEKLY_TRANSITION_MATRIX_SQL.format(**_SOURCES)
 TILE_DAILY_PROBABILITIES_SQL = transitions.TILE_DAILY_PROBABILITIES_SQL.format(**_SOURCES)
+MOBILITY_K_STEP_REACH_SQL = graph.MOBILITY_K_STEP_REACH_SQL.format(
+    movement_total_probabilities=MOVEMENT_TOTAL_PROBABILITIES_SQL
+)
+OD_CONNECTED_COMPONENTS_DAILY_SQL = graph.OD_CONNECTED_COMPONENTS_DAILY_SQL.format(**_SOURCES)
 MOVEMENT_TILE_ROLLUP_SQL = rollups.MOVEMENT_TILE_ROLLUP_SQL.format(**_SOURCES)
 POPULATION_TILE_ROLLUP_SQL = rollups.POPULATION_TILE_ROLLUP_SQL.format(**_SOURCES)
 DISTINCT_TILES_DAILY_SQL = analytics.DISTINCT_TILES_DAILY_SQL.format(**_SOURCES)
