@@ -219,3 +219,51 @@ def test_heavy_hitters_are_exact(spark, sf_small):
     want = {k: v / total for k, v in sums.items() if v / total >= 0.001}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-5 for k in want)
+
+
+def _communities_python(rows, strongest=3, max_iter=30):
+    """The same label propagation, written out plainly over collected pair totals."""
+    flows, out = {}, {}
+    nodes = {r[0] for r in rows} | {r[1] for r in rows}
+    for s, e, c, _ in rows:
+        if s != e and c is not None and c > 0:
+            flows[(s, e)] = flows.get((s, e), 0) + c
+            out[s] = out.get(s, 0) + c
+    ties = {}
+    for (a, b), f in flows.items():
+        if (b, a) in flows:
+            ties[(a, b)] = min(f / out[a], flows[(b, a)] / out[b])
+    keep = set()
+    for a in nodes:
+        mine = sorted(((w, b) for (x, b), w in ties.items() if x == a), key=lambda t: (-t[0], t[1]))[:strongest]
+        for _, b in mine:
+            keep.add((a, b))
+            keep.add((b, a))
+    edges = {k: w for k, w in ties.items() if k in keep}
+    self_w = {}
+    for (a, _), w in edges.items():
+        self_w[a] = max(self_w.get(a, 0.0), w)
+    labels = {n: n for n in nodes}
+    for _ in range(max_iter):
+        scores = {}
+        for (a, b), w in list(edges.items()) + [((a, a), w) for a, w in self_w.items()]:
+            key = (a, labels[b])
+            scores[key] = scores.get(key, 0.0) + w
+        new = dict(labels)
+        best = {}
+        for (a, lab), sc in scores.items():
+            if a not in best or (-sc, lab) < (-best[a][0], best[a][1]):
+                best[a] = (sc, lab)
+        for a, (_, lab) in best.items():
+            new[a] = lab
+        if new == labels:
+            break
+        labels = new
+    return labels
+
+
+def test_communities_match_plain_label_propagation(spark, sf_small):
+    pairs = jobs.movement_pair_totals(spark, sf_small)
+    rows = [tuple(r) for r in pairs.collect()]
+    got = {r["province_id"]: r["community"] for r in graph.flow_communities(pairs).collect()}
+    assert got == _communities_python(rows)
