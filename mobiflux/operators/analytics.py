@@ -213,6 +213,50 @@ def tile_pair_heavy_hitters(movement_tile: DataFrame, min_share: float = 0.001)
     ).where(F.col("share") >= F.lit(min_share))
 
 
+def movement_prov_monthly_summary(daily: DataFrame) -> DataFrame:
+    """Per province and calendar month: crisis-period outflow to, inflow from, and stays.
+
+    Each daily pair row contributes to its origin's outflow (or stay, for a
+    self-loop) and to its destination's inflow, in one aggregation over the
+    stacked rows. Sums skip NULLs and an empty sum is 0.
+    """
+    from mobiflux.functions import month_of
+
+    rows = daily.select(month_of("date").alias("month"), "start_id", "end_id", F.col("n_crisis").cast("long").alias("c"))
+    as_origin = rows.select(
+        "month",
+        F.col("start_id").alias("province_id"),
+        F.when(F.col("start_id") != F.col("end_id"), F.col("c")).alias("_out"),
+        F.lit(None).cast("long").alias("_in"),
+        F.when(F.col("start_id") == F.col("end_id"), F.col("c")).alias("_stay"),
+    )
+    as_destination = rows.where(F.col("start_id") != F.col("end_id")).select(
+        "month",
+        F.col("end_id").alias("province_id"),
+        F.lit(None).cast("long").alias("_out"),
+        F.col("c").alias("_in"),
+        F.lit(None).cast("long").alias("_stay"),
+    )
+    zero = F.lit(0).cast("long")
+    return as_origin.unionByName(as_destination).groupBy("month", "province_id").agg(
+        F.coalesce(F.sum("_out"), zero).alias("outflow"),
+        F.coalesce(F.sum("_in"), zero).alias("inflow"),
+        F.coalesce(F.sum("_stay"), zero).alias("stay"),
+    )
+
+
+def colocation_weekly_probabilities(colocation_prov: DataFrame) -> DataFrame:
+    """Share of each province's weekly co-location strength held with each province.
+
+    The window partition is one province and week, holding one row per partner
+    province.
+    """
+    w = Window.partitionBy("date_time", "province1_id")
+    return colocation_prov.select(
+        "date_time", "province1_id", "province2_id", ratio("link_value", F.sum("link_value").over(w)).alias("share")
+    )
+
+
 # Reference SQL (DuckDB); placeholders are the upstream relations.
 MOVEMENT_NET_FLOW_DAILY_SQL = """
 WITH m AS (SELECT * FROM ({movement_prov_totalday}) WHERE start_id <> end_id),
@@ -296,3 +340,20 @@ t AS (SELECT SUM(c) AS total FROM v)
 SELECT start_quadkey, end_quadkey, SUM(c) / (SELECT total FROM t) AS share
 FROM v GROUP BY 1, 2 HAVING SUM(c) / (SELECT total FROM t) >= 0.001
 """
+
+MOVEMENT_PROV_MONTHLY_SUMMARY_SQL = """
+WITH d AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, start_id, end_id, CAST(n_crisis AS BIGINT) AS c
+           FROM ({movement_prov_totalday})),
+s AS (SELECT month, start_id AS province_id, CASE WHEN start_id <> end_id THEN c END AS o, NULL::BIGINT AS i,
+             CASE WHEN start_id = end_id THEN c END AS st FROM d
+      UNION ALL SELECT month, end_id, NULL, c, NULL FROM d WHERE start_id <> end_id)
+SELECT month, province_id, CAST(coalesce(SUM(o), 0) AS BIGINT) AS outflow, CAST(coalesce(SUM(i), 0) AS BIGINT) AS inflow,
+       CAST(coalesce(SUM(st), 0) AS BIGINT) AS stay
+FROM s GROUP BY 1, 2
+"""
+
+COLOCATION_WEEKLY_PROBABILITIES_SQL = """
+SELECT date_time, province1_id, province2_id,
+       link_value / NULLIF(SUM(link_value) OVER (PARTITION BY date_time, province1_id), 0) AS share
+FROM ({colocation_prov})
+"""

@@ -354,6 +354,14 @@ def approx_outflow_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_outflow_quantiles(movement_prov_totalday_totalfrom(spark, folder))
 
 
+def movement_prov_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.movement_prov_monthly_summary(movement_prov_totalday(spark, folder))
+
+
+def colocation_weekly_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.colocation_weekly_probabilities(colocation_prov(spark, folder))
+
+
 # ---------------------------------------------------------------- network and models
 def province_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.province_pagerank(movement_pair_totals(spark, folder))
@@ -436,6 +444,9 @@ POPULATION_PROV_SQL = rollups.POPULATION_PROV_SQL.format(**_SOURCES)
 COVID_PROV_SQL = rollups.COVID_PROV_SQL.format(**_SOURCES)
 HEALTH_PROV_ALL_INDICATORS_SQL = rollups.HEALTH_PROV_ALL_INDICATORS_SQL.format(**_SOURCES)
 COLOCATION_PROV_SQL = rollups.COLOCATION_PROV_SQL.format(**_SOURCES)
+COLOCATION_WEEKLY_PROBABILITIES_SQL = analytics.COLOCATION_WEEKLY_PROBABILITIES_SQL.format(
+    colocation_prov=COLOCATION_PROV_SQL
+)
 _SOURCES["movement_prov"] = MOVEMENT_PROV_SQL
 _SOURCES["covid_prov"] = COVID_PROV_SQL
 MOVEMENT_PROV_TOTALFROM_SQL = rollups.MOVEMENT_PROV_TOTALFROM_SQL.format(**_SOURCES)
@@ -447,6 +458,7 @@ _SOURCES["movement_pair_totals"] = MOVEMENT_PAIR_TOTALS_SQL
 MOVEMENT_PROV_TOTALDAY_TOTALFROM_SQL = rollups.MOVEMENT_PROV_TOTALDAY_TOTALFROM_SQL.format(**_SOURCES)
 _SOURCES["movement_prov_totalday_totalfrom"] = MOVEMENT_PROV_TOTALDAY_TOTALFROM_SQL
 MOVEMENT_PROV_TOTALWEEK_SQL = rollups.MOVEMENT_PROV_TOTALWEEK_SQL.format(**_SOURCES)
+MOVEMENT_PROV_MONTHLY_SUMMARY_SQL = analytics.MOVEMENT_PROV_MONTHLY_SUMMARY_SQL.format(**_SOURCES)
 MOVEMENT_DAILY_PROBABILITIES_SQL = transitions.MOVEMENT_DAILY_PROBABILITIES_SQL.format(**_SOURCES)
 _SOURCES["movement_daily_probabilities"] = MOVEMENT_DAILY_PROBABILITIES_SQL
 MOVEMENT_TOTAL_PROBABILITIES_SQL = transitions.MOVEMENT_TOTAL_PROBABILITIES_SQL.format(**_SOURCES)
