@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflux.functions import epoch_micros_ntz, is_present
@@ -33,14 +33,23 @@ def ingest_rejects_by_file(raw: DataFrame, country: str = "IT", required: str =
     )
 
 
+def _line_hashes(raw: DataFrame, columns: list[str]) -> tuple:
+    """Two independent 64-bit hashes of a line's values (NULL hashed as a marker text cannot hold)."""
+    # "\u0000" stands for NULL so that NULL never hashes like a value.
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns]
+    return F.xxhash64(*cols), F.xxhash64(*reversed(cols), F.lit("mobiflux"))
+
+
 def duplicate_raw_lines(raw: DataFrame) -> DataFrame:
     """Per file, lines that exactly repeat another line of the same file (NULL equals NULL).
 
-    Lines are first grouped by file and full content (row number excluded), so
-    the second, per-file aggregation only sees distinct lines with their counts.
+    Each line is reduced to 128 bits of hash before the shuffle, so distinct
+    lines are counted per file without moving their text; the per-file counts
+    are partial aggregates as well, so one huge file does not load one task.
     """
-    content = [c for c in raw.columns if c != "row_no"]
-    per_line = raw.groupBy(*content).agg(F.count(F.lit(1)).alias("_k"))
+    content = [c for c in raw.columns if c not in SOURCE_COLUMNS]
+    h1, h2 = _line_hashes(raw, content)
+    per_line = raw.groupBy(*FILE_KEY, h1.alias("_h1"), h2.alias("_h2")).agg(F.count(F.lit(1)).alias("_k"))
     per_file = per_line.groupBy(*FILE_KEY).agg(
         F.sum("_k").alias("n_lines"), F.count(F.lit(1)).alias("_distinct")
     )
@@ -56,14 +65,11 @@ def file_fingerprints(raw: DataFrame, dataset: str) -> DataFrame:
     values at every row number (up to a negligible 128-bit collision chance).
     """
     content = [c for c in raw.columns if c not in SOURCE_COLUMNS]
-    # NULL is hashed as a marker that text fields cannot hold, so it never equals a value.
-    cols = [F.col("row_no")] + [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in content]
-    h1 = F.xxhash64(*cols)
-    h2 = F.xxhash64(*reversed(cols), F.lit("mobiflux"))
+    h1, h2 = _line_hashes(raw, ["row_no", *content])
     return raw.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.bit_xor(h1).alias("_h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("_h2"),
+        F.bit_xor(h2).alias("_h2"),
     ).select(F.lit(dataset).alias("dataset"), *FILE_KEY, "n_lines", "_h1", "_h2")
 
 
@@ -75,14 +81,20 @@ def duplicate_files(tables: dict[str, DataFrame]) -> DataFrame:
     member (a loose file, with NULL member, first).
     """
     prints = reduce(DataFrame.unionByName, [file_fingerprints(df, name) for name, df in tables.items()])
-    group = ["dataset", "n_lines", "_h1", "_h2"]
+    # One row per file from here on; a window over each fingerprint group counts the
+    # copies and finds the first file without joining the fingerprints to themselves.
+    group = Window.partitionBy("dataset", "n_lines", "_h1", "_h2")
     order_key = F.struct(
-        F.col("source_path"), F.col("source_member").isNotNull(), F.col("source_member")
+        F.col("source_path"), F.col("source_member").isNotNull().alias("_has_member"), F.col("source_member")
+    )
+    marked = prints.select(
+        "dataset",
+        "source_path",
+        "source_member",
+        F.count(F.lit(1)).over(group).alias("copies"),
+        F.min(order_key).over(group).alias("_first"),
     )
-    groups = prints.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(order_key).alias("_first")
-    ).where(F.col("copies") >= 2)
-    return prints.join(groups, group, "inner").select(
+    return marked.where(F.col("copies") >= 2).select(
         "dataset",
         F.col("source_path").alias("path"),
         F.col("source_member").alias("member"),
