@@ -104,6 +104,22 @@ def duplicate_files(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def duplicate_contents(digests: DataFrame) -> DataFrame:
+    """Non-empty files (or archive members) whose bytes equal another's, by MD5, sorted by hash.
+
+    ``digests`` has (path, member, size_bytes, md5), as produced by
+    :func:`mobiflux.sources.archive.file_digests`. Nothing is removed.
+    """
+    same = Window.partitionBy("md5")
+    non_empty = digests.where(F.col("size_bytes") > 0)
+    return (
+        non_empty.select("md5", "path", "member", F.count(F.lit(1)).over(same).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("md5", "path", "member")
+        .orderBy("md5", "path", F.col("member").asc_nulls_first())
+    )
+
+
 def late_arrivals_by_day(loaded_lines: DataFrame, listing: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per day of data: loaded lines, lines that arrived over ``late_hours`` late, worst delay.
 

@@ -201,3 +201,55 @@ def list_archive_members(spark: SparkSession, raw_root: str, relative: str) -> D
     )
     schema = "path string, member string, size_bytes bigint, modified_at timestamp"
     return archives.mapInArrow(_member_lister(len(base)), schema)
+
+
+def _member_digester(base_len: int):
+    def digest(batches):
+        import hashlib
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        for batch in batches:
+            paths, members, sizes, digests = [], [], [], []
+            for full_path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        paths.append(full_path[base_len:])
+                        members.append(info.filename)
+                        sizes.append(info.file_size)
+                        digests.append(hashlib.md5(zf.read(info)).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(paths, pa.string()), pa.array(members, pa.string()), pa.array(sizes, pa.int64()),
+                 pa.array(digests, pa.string())],
+                names=["path", "member", "size_bytes", "md5"],
+            )
+
+    return digest
+
+
+def file_digests(spark: SparkSession, raw_root: str, relative: str) -> DataFrame:
+    """MD5 of every loose file and every archive member under ``raw_root/relative``.
+
+    Loose files are hashed JVM-side (``md5`` of the ``binaryFile`` content);
+    archives are opened on the executors and each member is hashed there.
+    """
+    base = qualified(spark, raw_root).rstrip("/") + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(escape_glob(f"{raw_root.rstrip('/')}/{relative}"))
+    )
+    loose = files.where(~F.col("path").endswith(".zip")).select(
+        F.expr(f"substring(path, {len(base) + 1})").alias("path"),
+        F.lit(None).cast("string").alias("member"),
+        F.col("length").alias("size_bytes"),
+        F.md5("content").alias("md5"),
+    )
+    members = files.where(F.col("path").endswith(".zip")).select("path", "content").mapInArrow(
+        _member_digester(len(base)), "path string, member string, size_bytes bigint, md5 string"
+    )
+    return loose.unionByName(members)

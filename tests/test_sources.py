@@ -157,3 +157,15 @@ def test_zero_byte_files_are_not_duplicates(spark, scratch):
 
 def test_glob_characters_are_escaped():
     assert file_sources.escape_glob("[Legacy] a{b}*?") == "\\[Legacy\\] a\\{b\\}\\*\\?"
+
+
+def test_identical_file_contents_are_listed_by_hash(spark, raw_root):
+    from mobiflux.sources.archive import file_digests
+
+    digests = file_digests(spark, raw_root, DEFAULT_ROOT)
+    dups = [(os.path.basename(r["path"]), r["member"]) for r in quality.duplicate_contents(digests).collect()]
+    # m1.csv is in both archives; MOVE_A is also a.csv, sub/b.csv and .c.csv; the co-location text is loose and archived
+    assert ("week1.zip", "m1.csv") in dups and ("week1_resend.zip", "m1.csv") in dups
+    assert {("a.csv", None), ("week1.zip", "sub/b.csv"), ("week1.zip", ".c.csv")} <= set(dups)
+    assert ("links_2020-03-03.csv", None) in dups and ("x_2021-01-01.zip", "links_2020-03-10.csv") in dups
+    assert ("notes.txt", None) not in dups
