@@ -1,11 +1,9 @@
 """Transition matrices: shares of an origin's (or a pair's) flow.
 
-Province ratios are computed with windows over already aggregated rows, so a
-window partition holds at most one row per destination province (per origin and
-day) or one row per day (per pair); neither grows with the raw line count. The
-tile matrix, whose partitions are bounded only by the number of tiles, joins
-per-origin totals instead. Ratios are fractional divisions that give NULL for a
-NULL operand or a zero divisor.
+Ratios are computed with windows over already aggregated rows, so a window
+partition holds at most one row per destination (per origin and day) or one row
+per day (per pair); neither grows with the raw line count. Ratios are
+fractional divisions that give NULL for a NULL operand or a zero divisor.
 """
 
 from __future__ import annotations
@@ -92,25 +90,17 @@ def tile_daily_probabilities(movement_tile: DataFrame) -> DataFrame:
     """Daily tile transition matrix from typed tile movement.
 
     Lines are first summed per (day, start tile, end tile) with map-side partial
-    aggregation. Each start tile's daily total is then a second partial-combine
-    aggregation, joined back on (day, start tile). Unlike a window, the join lets
-    adaptive execution split the partition of a start tile that sends to very
-    many destinations across several tasks.
+    aggregation; the per-origin total is then a window over those sums. A
+    window partition holds one row per destination tile of one start tile and
+    day, however many lines that tile has, and spills to disk if it is large.
+    (Joining separately aggregated totals instead would scan the raw lines twice.)
     """
     triples = movement_tile.groupBy(day_of("date_time").alias("date"), "start_quadkey", "end_quadkey").agg(
         F.sum(F.col("n_crisis").cast("double")).alias("n_crisis"),
         F.sum(F.col("n_baseline").cast("double")).alias("n_baseline"),
     )
-    totals = triples.groupBy("date", "start_quadkey").agg(
-        F.sum("n_crisis").alias("_tc"), F.sum("n_baseline").alias("_tb")
-    )
-    return triples.join(totals, ["date", "start_quadkey"], "inner").select(
-        "date",
-        "start_quadkey",
-        "end_quadkey",
-        ratio("n_crisis", "_tc").alias("n_crisis_prob"),
-        ratio("n_baseline", "_tb").alias("n_baseline_prob"),
-    )
+    w = Window.partitionBy("date", "start_quadkey")
+    return _share_over(triples, ["date", "start_quadkey", "end_quadkey"], w, "prob")
 
 
 # Reference SQL (DuckDB); placeholders are filled with the upstream queries.
