@@ -13,24 +13,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobiflux.functions import day_of, ratio
-from mobiflux.session import sized_broadcast
+from mobiflux.session import cut_lineage, sized_broadcast
 
 
 def movement_net_flow_daily(daily: DataFrame) -> DataFrame:
     """Daily inflow, outflow and net flow per province, excluding stays.
 
-    Each inter-province row is emitted once as an outflow of its origin and once
-    as an inflow of its destination, then summed per (day, province): a single
-    aggregation instead of a full outer join of two aggregates.
+    Each inter-province row is exploded into two rows, an outflow of its origin
+    and an inflow of its destination, then summed per (day, province): one scan
+    and a single aggregation instead of a full outer join of two aggregates.
     """
     moves = daily.where(F.col("start_id") != F.col("end_id"))
-    out_side = moves.select(
-        "date", F.col("start_id").alias("province_id"), F.col("n_crisis").alias("_out"), F.lit(None).cast("int").alias("_in")
-    )
-    in_side = moves.select(
-        "date", F.col("end_id").alias("province_id"), F.lit(None).cast("int").alias("_out"), F.col("n_crisis").alias("_in")
+    none = F.lit(None).cast("int")
+    roles = F.explode(
+        F.array(
+            F.struct(F.col("start_id").alias("province_id"), F.col("n_crisis").alias("_out"), none.alias("_in")),
+            F.struct(F.col("end_id").alias("province_id"), none.alias("_out"), F.col("n_crisis").alias("_in")),
+        )
     )
-    agg = out_side.unionByName(in_side).groupBy("date", "province_id").agg(
+    sides = moves.select("date", roles.alias("_r")).select("date", "_r.province_id", "_r._out", "_r._in")
+    agg = sides.groupBy("date", "province_id").agg(
         F.coalesce(F.sum(F.col("_in").cast("long")), F.lit(0).cast("long")).alias("inflow"),
         F.coalesce(F.sum(F.col("_out").cast("long")), F.lit(0).cast("long")).alias("outflow"),
     )
@@ -204,10 +206,13 @@ def tile_pair_heavy_hitters(movement_tile: DataFrame, min_share: float = 0.001)
     The shares are exact, which satisfies any approximation tolerance.
     """
     vals = movement_tile.where(F.col("n_crisis").isNotNull())
-    total = vals.agg(F.sum(F.col("n_crisis").cast("double")).alias("t")).collect()[0]["t"]
+    # Pair sums are materialised once, so the raw lines are scanned a single time.
+    pairs = cut_lineage(
+        vals.groupBy("start_quadkey", "end_quadkey").agg(F.sum(F.col("n_crisis").cast("double")).alias("_s"))
+    )
+    total = pairs.agg(F.sum("_s").alias("t")).collect()[0]["t"]
     if not total:
         return vals.sparkSession.createDataFrame([], "start_quadkey string, end_quadkey string, share double")
-    pairs = vals.groupBy("start_quadkey", "end_quadkey").agg(F.sum(F.col("n_crisis").cast("double")).alias("_s"))
     return pairs.select(
         "start_quadkey", "end_quadkey", (F.col("_s") / F.lit(float(total))).alias("share")
     ).where(F.col("share") >= F.lit(min_share))
@@ -217,28 +222,28 @@ def movement_prov_monthly_summary(daily: DataFrame) -> DataFrame:
     """Per province and calendar month: crisis-period outflow to, inflow from, and stays.
 
     Each daily pair row contributes to its origin's outflow (or stay, for a
-    self-loop) and to its destination's inflow, in one aggregation over the
-    stacked rows. Sums skip NULLs and an empty sum is 0.
+    self-loop) and to its destination's inflow: rows are exploded into those
+    roles and summed in one aggregation. Sums skip NULLs and an empty sum is 0.
     """
     from mobiflux.functions import month_of
 
-    rows = daily.select(month_of("date").alias("month"), "start_id", "end_id", F.col("n_crisis").cast("long").alias("c"))
-    as_origin = rows.select(
-        "month",
+    c = F.col("n_crisis").cast("long")
+    none = F.lit(None).cast("long")
+    moved = F.col("start_id") != F.col("end_id")
+    as_origin = F.struct(
         F.col("start_id").alias("province_id"),
-        F.when(F.col("start_id") != F.col("end_id"), F.col("c")).alias("_out"),
-        F.lit(None).cast("long").alias("_in"),
-        F.when(F.col("start_id") == F.col("end_id"), F.col("c")).alias("_stay"),
+        F.when(moved, c).alias("_out"),
+        none.alias("_in"),
+        F.when(~moved, c).alias("_stay"),
     )
-    as_destination = rows.where(F.col("start_id") != F.col("end_id")).select(
-        "month",
-        F.col("end_id").alias("province_id"),
-        F.lit(None).cast("long").alias("_out"),
-        F.col("c").alias("_in"),
-        F.lit(None).cast("long").alias("_stay"),
+    as_destination = F.struct(F.col("end_id").alias("province_id"), none.alias("_out"), c.alias("_in"), none.alias("_stay"))
+    # a stay is counted once, for its origin; a move once for each end
+    roles = F.explode(F.when(moved, F.array(as_origin, as_destination)).otherwise(F.array(as_origin)))
+    sides = daily.select(month_of("date").alias("month"), roles.alias("_r")).select(
+        "month", "_r.province_id", "_r._out", "_r._in", "_r._stay"
     )
     zero = F.lit(0).cast("long")
-    return as_origin.unionByName(as_destination).groupBy("month", "province_id").agg(
+    return sides.groupBy("month", "province_id").agg(
         F.coalesce(F.sum("_out"), zero).alias("outflow"),
         F.coalesce(F.sum("_in"), zero).alias("inflow"),
         F.coalesce(F.sum("_stay"), zero).alias("stay"),

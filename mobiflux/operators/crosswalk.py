@@ -5,7 +5,7 @@ pipe-separated alias lists: mobility region ids, mobility region names and
 health-series keys. Each list is exploded on its own (never zipped with the
 others) into a two-column map, then the facts join the map with exact string
 equality. The maps are bounded by the crosswalk, so they are broadcast after a
-row-count check and the fact side is never shuffled for the join.
+size check and the fact side is never shuffled for the join.
 """
 
 from __future__ import annotations
@@ -111,17 +111,26 @@ def unmatched_polygon_report(movement_adm: DataFrame, population_adm: DataFrame,
     ids = sized_broadcast(fbid2id(lookup).select(F.col("fb_province_id").alias("value")).distinct())
     names = sized_broadcast(fbname2id(lookup).select(F.col("fb_province_name").alias("value")).distinct())
 
-    def unmatched(df: DataFrame, column: str, source: str, aliases: DataFrame) -> DataFrame:
-        counted = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-        return counted.join(aliases, "value", "left_anti").select(
-            F.lit(source).alias("source"), "value", "n_rows"
+    ends = F.explode(
+        F.array(
+            F.struct(F.lit("movement_start").alias("source"), F.col("start_polygon_id").alias("value")),
+            F.struct(F.lit("movement_end").alias("source"), F.col("end_polygon_id").alias("value")),
         )
-
-    return (
-        unmatched(movement_adm, "start_polygon_id", "movement_start", ids)
-        .unionByName(unmatched(movement_adm, "end_polygon_id", "movement_end", ids))
-        .unionByName(unmatched(population_adm, "polygon_name", "population_name", names))
     )
+    # Both ends of a movement row come from one scan; values are counted before the anti-join.
+    moving = (
+        movement_adm.select(ends.alias("_e"))
+        .groupBy(F.col("_e.source").alias("source"), F.col("_e.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .join(ids, "value", "left_anti")
+    )
+    named = (
+        population_adm.groupBy(F.col("polygon_name").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .join(names, "value", "left_anti")
+        .select(F.lit("population_name").alias("source"), "value", "n_rows")
+    )
+    return moving.select("source", "value", "n_rows").unionByName(named)
 
 
 # Reference SQL (DuckDB) over the stored crosswalk table.

@@ -156,8 +156,10 @@ def od_connected_components_daily(daily: DataFrame, max_iter: int = 200) -> Data
     its label (pointer jumping), until no label changes; the label is then the
     smallest id in its component.
     """
-    links = daily.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
-        "date", F.col("start_id").alias("a"), F.col("end_id").alias("b")
+    links = cut_lineage(
+        daily.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
+            "date", F.col("start_id").alias("a"), F.col("end_id").alias("b")
+        )
     )
     edges = cut_lineage(links.unionByName(links.select("date", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = cut_lineage(edges.select("date", F.col("a").alias("province_id"), F.col("a").alias("component")).distinct())

@@ -165,17 +165,20 @@ def forecast_features(covid: DataFrame, daily: DataFrame, daily_prob: DataFrame,
 
 
 def cases_forecast_from_mobility(
-    covid: DataFrame, daily: DataFrame, daily_prob: DataFrame, horizon_days: int = 7, holdout_fraction: float = 0.2
+    covid: DataFrame, daily: DataFrame, daily_prob, horizon_days: int = 7, holdout_fraction: float = 0.2
 ) -> DataFrame:
     """Forecast each province's positives ``horizon_days`` ahead from recent positives,
     incoming movement and imported case pressure.
 
+    ``daily_prob`` derives the daily transition matrix from ``daily`` (both
+    inputs are materialised once, as each feeds several features).
     A linear model is fitted on the earlier days (all provinces pooled) and
     applied to every day with complete features. Days in the last
     ``holdout_fraction`` of the date range are marked ``holdout`` so accuracy
     can be measured on data the fit never saw.
     """
-    feats = forecast_features(covid, daily, daily_prob, horizon_days).where(
+    covid, daily = cut_lineage(covid), cut_lineage(daily)
+    feats = forecast_features(covid, daily, daily_prob(daily), horizon_days).where(
         F.col("cases_week_before").isNotNull()
     )
     feats = cut_lineage(feats)

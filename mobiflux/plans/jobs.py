@@ -388,9 +388,8 @@ def gravity_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cases_forecast_from_mobility(spark: SparkSession, folder: str) -> DataFrame:
-    daily = movement_prov_totalday(spark, folder)
     return models.cases_forecast_from_mobility(
-        covid_prov_frame(spark, folder), daily, transitions.movement_daily_probabilities(daily)
+        covid_prov_frame(spark, folder), movement_prov_totalday(spark, folder), transitions.movement_daily_probabilities
     )
 
 

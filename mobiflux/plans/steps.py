@@ -44,9 +44,7 @@ def scan_zip_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Loose and archived lines together, repeats and resent copies kept (a bag)."""
-    return scan_csv(spark, folder).withColumn("source_member", F.lit(None).cast("string")).select(
-        "source_path", "source_member", "row_no", *_MOVE_FIELDS
-    ).unionByName(scan_zip_csv(spark, folder))
+    return _movement_lines(spark, folder).select("source_path", "source_member", "row_no", *_MOVE_FIELDS)
 
 
 def scan_lookup(spark: SparkSession, folder: str) -> DataFrame:
