@@ -75,16 +75,11 @@ def scan_dataset_files(
     An archive appears once however many members it has; ``kind`` is 'zip',
     'csv' or 'other' (skipped by the loaders).
     """
-    parts = []
-    for spec in datasets:
-        parts.append(
-            listing.where(lies_directly_in("path", folder_path(spec, root)))
-            .select(F.lit(spec.table).alias("dataset"), "path")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().select("dataset", "path", route_kind("path").alias("kind"))
+    dataset = F.lit(None).cast("string")
+    for spec in reversed(datasets):
+        dataset = F.when(lies_directly_in("path", folder_path(spec, root)), F.lit(spec.table)).otherwise(dataset)
+    tagged = listing.select(dataset.alias("dataset"), "path").where(F.col("dataset").isNotNull())
+    return tagged.distinct().select("dataset", "path", route_kind("path").alias("kind"))
 
 
 def warn_on_scan(
