@@ -41,7 +41,7 @@ from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import scratch_path
 from mobiflux.sources import files as file_sources
 from mobiflux.sources.keyed import scan_keyed_files as _scan_keyed_files
-from mobiflux.sources.keyed import SCAN_KEYED_FILES_SQL, warn_missing
+from mobiflux.sources.keyed import SCAN_KEYED_FILES_SQL
 from mobiflux.sources.lookup import lookup_text
 from mobiflux.sources.tables import RawTables
 
@@ -114,14 +114,10 @@ def ingest_colocation(spark: SparkSession, folder: str, warehouse_root: str | No
 
 def ingest_health_series(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """The four health series of listed keys; missing files are reported, the rest loaded."""
-    from mobiflux.plans.refresh import HEALTH_TABLE
+    from mobiflux.plans.refresh import ingest_health
 
-    raw = _raw(spark, folder)
-    warn_missing(_scan_keyed_files(raw.key_list(), raw.listing()))
-    series = health.clean_health_series(raw.health_lines(), raw.key_list())
-    return _warehouse(spark, warehouse_root).write_table(HEALTH_TABLE, series, partition_by=["indicator"]).select(
-        "indicator", "province", "date_time", "cases"
-    )
+    stored = ingest_health(_warehouse(spark, warehouse_root), _raw(spark, folder))
+    return stored.select("indicator", "province", "date_time", "cases")
 
 
 def load_province_lookup(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:

@@ -87,10 +87,14 @@ def ingest_dataset(wh: Warehouse, source, table: str) -> DataFrame | None:
 
 
 def ingest_health(wh: Warehouse, source) -> DataFrame:
+    """Load the health series of listed keys; publish ``iss_<indicator>`` over its partitions."""
     scan = scan_keyed_files(source.key_list(), source.listing())
     warn_missing(scan)
     series = clean_health_series(source.health_lines(), source.key_list())
-    return wh.write_table(HEALTH_TABLE, series, partition_by=["indicator"])
+    stored = wh.write_table(HEALTH_TABLE, series.repartition("indicator"), partition_by=["indicator"])
+    for ind in HEALTH_INDICATORS:
+        wh.publish_view(f"iss_{ind}", health_table(wh, ind))
+    return stored
 
 
 def ingest_lookup(wh: Warehouse, source) -> DataFrame:
