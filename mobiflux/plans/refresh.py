@@ -164,9 +164,39 @@ def rebuild_warehouse(spark: SparkSession, source, warehouse_root: str, enabled=
     return loaded.select("name", "kind", "n_rows").unionByName(prepared)
 
 
+STORED_TABLES = (
+    "movement_adm",
+    "population_adm",
+    "province_lookup",
+    "fbid2id",
+    "fbname2id",
+    "issname2id",
+    "population_prov",
+    "covid_prov",
+)
+
+
+def register_tables(wh: Warehouse) -> list[str]:
+    """Make every stored table readable by name (``spark.table``), newest version each."""
+    names = []
+    for name in STORED_TABLES:
+        if wh.has_table(name):
+            wh.publish_view(name, wh.table(name))
+            names.append(name)
+    if wh.has_table("movement_prov"):
+        wh.publish_view("movement_prov", stored_movement_prov(wh))
+        names.append("movement_prov")
+    if wh.has_table(HEALTH_TABLE):
+        for ind in HEALTH_INDICATORS:
+            wh.publish_view(f"iss_{ind}", health_table(wh, ind))
+            names.append(f"iss_{ind}")
+    return names
+
+
 def open_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """Re-register the published views over stored tables; report each view's size."""
+    """Re-register the stored tables and the published views; report each view's size."""
     wh = Warehouse(spark, warehouse_root)
+    register_tables(wh)
     views = publish_views(wh)
     return _report(spark, [(n, "view", v.count()) for n, v in views.items()], with_kind=False)
 

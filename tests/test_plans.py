@@ -43,6 +43,8 @@ def test_rebuild_twice_gives_the_same_relations(spark, sf_small, scratch):
     opened = {r["name"]: r["n_rows"] for r in refresh.open_warehouse(spark, root).collect()}
     assert opened == {k: v for k, v in first.items() if k in refresh.VIEW_NAMES}
     assert spark.table("movement_daily_probabilities").count() == first["movement_daily_probabilities"]
+    assert spark.table("movement_prov").count() == first["movement_prov"]
+    assert spark.table("iss_positivi").count() == first["iss_positivi"]
 
 
 def test_missing_dataset_folder_keeps_the_old_table(spark, sf_small, scratch):
