@@ -42,6 +42,16 @@ VIEW_NAMES = (
 )
 
 
+def count_each(relations: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several relations from a single job (one aggregate branch each)."""
+    from functools import reduce
+
+    if not relations:
+        return {}
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in relations.items()]
+    return {r["name"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
 def _report(spark: SparkSession, rows: list[tuple], with_kind: bool) -> DataFrame:
     if with_kind:
         return spark.createDataFrame(rows, "name string, kind string, n_rows bigint")
@@ -68,22 +78,29 @@ def write_movement_prov(wh: Warehouse, mp: DataFrame) -> DataFrame:
     volume, so rows are hash-partitioned by month first: one file per month, not
     one per task, and an incremental refresh rewrites whole months.
     """
+    return write_movement_prov_counted(wh, mp)[0]
+
+
+def write_movement_prov_counted(wh: Warehouse, mp: DataFrame) -> tuple[DataFrame, int]:
     by_month = mp.withColumn(MONTH, month_of("date_time")).repartition(MONTH)
-    wh.write_table("movement_prov", by_month, partition_by=[MONTH])
-    return stored_movement_prov(wh)
+    _, n = wh.write_counted("movement_prov", by_month, partition_by=[MONTH])
+    return stored_movement_prov(wh), n
+
 
+def ingest_dataset(wh: Warehouse, source, table: str) -> tuple[DataFrame | None, int | None]:
+    """Clean one dataset into its typed table; a dataset with no folder keeps its old table.
 
-def ingest_dataset(wh: Warehouse, source, table: str) -> DataFrame | None:
-    """Clean one dataset into its typed table; a dataset with no folder keeps its old table."""
+    Returns the stored table and the rows written (None when nothing was written).
+    """
     spec = BY_TABLE[table]
     listing = source.listing()
     scan = file_sources.scan_dataset_files(listing, (spec,), source.root)
     _, missing = file_sources.warn_on_scan(scan, (spec,))
     if missing:
         log.warning("folder %s missing; keeping table %s as it was", folder_path(spec, source.root), table)
-        return wh.table(table) if wh.has_table(table) else None
+        return (wh.table(table) if wh.has_table(table) else None), None
     typed = cleaning.clean(source.lines(spec), spec, source.root)
-    return wh.write_table(table, typed)
+    return wh.write_counted(table, typed)
 
 
 def ingest_health(wh: Warehouse, source) -> DataFrame:
@@ -97,10 +114,11 @@ def ingest_health(wh: Warehouse, source) -> DataFrame:
     return stored
 
 
-def ingest_lookup(wh: Warehouse, source) -> DataFrame:
+def ingest_lookup(wh: Warehouse, source) -> tuple[DataFrame, int]:
+    """Validate the crosswalk (no alias may repeat) and store it as text; returns rows written."""
     lookup = lookup_text(source.lookup())
     crosswalk.validate_lookup(lookup)
-    return wh.write_table("province_lookup", lookup)
+    return wh.write_counted("province_lookup", lookup)
 
 
 def load_raw_extracts(spark: SparkSession, source, warehouse_root: str, enabled=DEFAULT_ENABLED) -> DataFrame:
@@ -108,13 +126,14 @@ def load_raw_extracts(spark: SparkSession, source, warehouse_root: str, enabled=
     wh = Warehouse(spark, warehouse_root)
     rows = []
     for table in enabled:
-        t = ingest_dataset(wh, source, table)
+        t, n = ingest_dataset(wh, source, table)
         if t is not None:
-            rows.append((table, "table", t.count()))
-    ingest_health(wh, source)
+            rows.append((table, "table", n if n is not None else t.count()))
+    stored = ingest_health(wh, source)
+    per_indicator = {r["indicator"]: r["n"] for r in stored.groupBy("indicator").agg(F.count(F.lit(1)).alias("n")).collect()}
     for ind in HEALTH_INDICATORS:
-        rows.append((f"iss_{ind}", "table", health_table(wh, ind).count()))
-    rows.append(("province_lookup", "table", ingest_lookup(wh, source).count()))
+        rows.append((f"iss_{ind}", "table", per_indicator.get(ind, 0)))
+    rows.append(("province_lookup", "table", ingest_lookup(wh, source)[1]))
     return _report(spark, rows, with_kind=False)
 
 
@@ -144,16 +163,18 @@ def prepare_province_tables(spark: SparkSession, warehouse_root: str, report: bo
         "issname2id": crosswalk.issname2id(lookup),
     }
     for name, df in maps.items():
-        rows.append((name, "table", wh.write_table(name, df).count()))
+        rows.append((name, "table", wh.write_counted(name, df)[1]))
     positives = health_table(wh, "positivi").withColumn("indicator", F.lit("positivi"))
-    mp = write_movement_prov(wh, rollups.movement_prov(wh.table("movement_adm"), lookup))
-    rows.append(("movement_prov", "table", mp.count()))
-    pp = wh.write_table("population_prov", rollups.population_prov(wh.table("population_adm"), lookup))
-    rows.append(("population_prov", "table", pp.count()))
-    cp = wh.write_table("covid_prov", rollups.covid_prov(positives, lookup))
-    rows.append(("covid_prov", "table", cp.count()))
-    for name, view in publish_views(wh).items():
-        rows.append((name, "view", view.count() if report else None))
+    _, n = write_movement_prov_counted(wh, rollups.movement_prov(wh.table("movement_adm"), lookup))
+    rows.append(("movement_prov", "table", n))
+    _, n = wh.write_counted("population_prov", rollups.population_prov(wh.table("population_adm"), lookup))
+    rows.append(("population_prov", "table", n))
+    _, n = wh.write_counted("covid_prov", rollups.covid_prov(positives, lookup))
+    rows.append(("covid_prov", "table", n))
+    views = publish_views(wh)
+    counts = count_each(views) if report else {}
+    for name in views:
+        rows.append((name, "view", counts.get(name)))
     return _report(spark, rows, with_kind=True)
 
 
@@ -198,7 +219,8 @@ def open_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
     wh = Warehouse(spark, warehouse_root)
     register_tables(wh)
     views = publish_views(wh)
-    return _report(spark, [(n, "view", v.count()) for n, v in views.items()], with_kind=False)
+    counts = count_each(views)
+    return _report(spark, [(n, "view", counts[n]) for n in views], with_kind=False)
 
 
 def incremental_refresh_movement_prov(

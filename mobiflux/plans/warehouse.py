@@ -52,6 +52,18 @@ class Warehouse:
         return self.current_path(name) is not None
 
     # -- tables
+    def write_counted(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[DataFrame, int]:
+        """Full refresh that also returns the number of rows written.
+
+        The count is observed while the rows are written, so it costs no extra job.
+        """
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        stored = self.write_table(name, df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by)
+        return stored, int(seen.get["rows"])
+
     def write_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh: commit ``df`` as a new version and return the stored table."""
         version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
