@@ -87,13 +87,16 @@ def warn_on_scan(
 ) -> tuple[list[str], list[str]]:
     """Log one warning per skipped file and per configured dataset with no files.
 
-    Returns (skipped paths, missing dataset tables). Only the skipped paths and the
-    dataset names reach the driver.
+    Returns (skipped paths, missing dataset tables). One job; only the skipped
+    paths and the dataset names reach the driver.
     """
-    skipped = [r["path"] for r in scan.where(F.col("kind") == "other").select("path").orderBy("path").collect()]
+    per_dataset = scan.groupBy("dataset").agg(
+        F.collect_list(F.when(F.col("kind") == "other", F.col("path"))).alias("skipped")
+    ).collect()
+    present = {r["dataset"] for r in per_dataset}
+    skipped = sorted(p for r in per_dataset for p in r["skipped"])
     for p in skipped:
         log.warning("not a .zip or .csv file, skipped: %s", p)
-    present = {r["dataset"] for r in scan.select("dataset").distinct().collect()}
     missing = [d.table for d in datasets if d.table not in present]
     for t in missing:
         log.warning("dataset folder missing or empty, table left as is: %s", t)
