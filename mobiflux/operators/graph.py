@@ -66,7 +66,8 @@ def province_pagerank(
     """
     spark = pair_totals.sparkSession
     pair_totals = cut_lineage(pair_totals.select("start_id", "end_id", "n_crisis"))
-    nodes = _nodes(pair_totals)
+    # Materialised so that every step's teleport term is a plain scan, not a distinct.
+    nodes = cut_lineage(_nodes(pair_totals))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "province_id string, rank double")
