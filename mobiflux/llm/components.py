@@ -1,8 +1,10 @@
-"""Connected components of a link table, as joins and aggregations."""
+"""Links between members of shared buckets, and connected components of them, as joins and aggregations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflux.llm.common import stored
@@ -28,3 +30,56 @@ def components(links: DataFrame) -> DataFrame:
         names = found.select("id", "component")
         if found.where("moved").isEmpty():
             return names
+
+
+Side = Callable[[str], Column]
+
+
+def grouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members (id, ...) with ``group``, the smallest id that the links connect each with."""
+    found = components(links).withColumnRenamed("component", "_group")
+    return members.drop("group").join(found, "id", "left").withColumn("group", F.coalesce("_group", "id")).drop("_group")
+
+
+def connect(
+    index: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    fits: Callable[[Side, Side], Column],
+    may_link: Callable[[Side, Side], Column] | None = None,
+) -> DataFrame:
+    """Links (a, b) that connect all ids which verified pairs within buckets connect.
+
+    ``index`` has a row (bucket, id, ...) per membership; ``verify`` keeps the
+    pairs (a, b) that really link; ``fits`` and ``may_link`` rule out pairs by the
+    index's further columns, the latter only where every shared bucket is looked at.
+
+    First each member meets one other of its buckets, another one each time, for as
+    long as that finds many links: large groups of copies collapse in a few rounds.
+    Then all pairs that are still in different groups are verified, so no link
+    is missed and thousands of copies never form all their pairs.
+    """
+    groups = stored(index.select("id").distinct().withColumn("group", F.col("id")), "groups")
+    rest = [c for c in index.columns if c != "bucket"]
+    links, turn, most = None, 0, 0
+    while True:
+        turn += 1
+        members = index.join(groups, "id")
+        head = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), *rest, "group")
+        heads = members.groupBy("bucket").agg(F.min(head).alias("head"))
+        other = (F.col("head.group") != F.col("group")) & fits(lambda c: F.col(f"head.{c}"), F.col)
+        tried = members.join(heads, "bucket").where(other).groupBy(F.col("id").alias("a")).agg(F.min("head").alias("head"))
+        found = stored(verify(tried.select("a", F.col("head.id").alias("b"))), "links")
+        n_found = found.count()
+        links = found if links is None else links.union(found)
+        groups = stored(grouped(groups, links), "groups")
+        most = max(most, n_found)
+        if n_found <= most // 10:
+            break
+    members = index.join(groups, "id")
+    split = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    members = stored(members.join(split.select("bucket"), "bucket"), "members")
+    a, b = members.alias("a"), members.alias("b")
+    left, right = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    apart = (left("bucket") == right("bucket")) & (left("id") < right("id")) & (left("group") != right("group"))
+    pairs = a.join(b, apart & fits(left, right) & (may_link or fits)(left, right))
+    return links.union(stored(verify(pairs.select(left("id").alias("a"), right("id").alias("b")).distinct()), "links"))

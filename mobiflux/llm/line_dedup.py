@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflux.llm.common import stored
-from mobiflux.llm.components import components
+from mobiflux.llm.components import components, connect
 
 SHINGLE = 10  # characters
 MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase, and stay
@@ -37,9 +37,11 @@ def signatures(lines: DataFrame) -> DataFrame:
 
     Flipping fixed bits of one hash gives each signature place an order of its own.
     """
-    chars = lines.select("doc_id", "line_id", "place", F.encode("line", "UTF-32").alias("chars"))
+    # passing through a generator, a line is encoded once and not once per shingle
+    encoded = F.struct("doc_id", "line_id", F.encode("line", "UTF-32").alias("chars"))
+    chars = lines.select(F.inline(F.array(encoded)))
     last = (F.octet_length("chars") / 4).cast("int") - SHINGLE
-    each = chars.select("doc_id", "line_id", "place", "chars", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    each = chars.select("doc_id", "line_id", "chars", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     hashed = each.select(
         "doc_id", "line_id", (F.col("at") == 0).cast("int").alias("start"),
         F.xxhash64(F.substring("chars", F.col("at") * 4 + 1, F.lit(4 * SHINGLE))).alias("h"),
@@ -75,28 +77,13 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """Verified links (a, b) between distinct lines.
-
-    In each bucket every line is compared with the bucket's first. Lines that
-    differ from it are compared again among themselves, until none are left, so a
-    bucket of many copies takes as many comparisons as it has lines.
-    """
-    buckets = signed.select("line_id", F.explode(F.array(*(_bucket(k) for k in range(BANDS)))).alias("bucket"))
-    heads = buckets.groupBy("bucket").agg(F.min("line_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(heads.select("bucket", "head"), "bucket").where("line_id <> head"))
-    ids = members.select("line_id").union(members.select("head")).distinct()
-    texts = stored(_only(lines, ids).select("line_id", "line").dropDuplicates(["line_id"]))
-    links = None
-    while True:
-        pairs = members.select(F.col("line_id").alias("a"), F.col("head").alias("b")).distinct()
-        found = stored(_similar(pairs, texts))
-        links = found if links is None else links.union(found)
-        linked = found.select(F.col("a").alias("line_id"), F.col("b").alias("head"))
-        rest = members.join(linked, ["line_id", "head"], "left_anti").select("bucket", "line_id")
-        heads = rest.groupBy("bucket").agg(F.min("line_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-        members = stored(rest.join(heads.select("bucket", "head"), "bucket").where("line_id <> head"))
-        if members.isEmpty():
-            return links
+    """Verified links (a, b) that connect the similar ones of the distinct lines that share a bucket."""
+    buckets = signed.select(F.col("line_id").alias("id"), F.explode(F.array(*(_bucket(k) for k in range(BANDS)))).alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    index = stored(buckets.join(shared, "bucket"), "line-buckets")
+    ids = index.select(F.col("id").alias("line_id")).distinct()
+    texts = stored(_only(lines, ids).select("line_id", "line").dropDuplicates(["line_id"]), "lines")
+    return connect(index, lambda pairs: _similar(pairs, texts), lambda a, b: F.lit(True))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

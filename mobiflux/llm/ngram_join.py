@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mobiflux.llm.common import column_bytes, map_batches, stored
-from mobiflux.llm.components import components
+from mobiflux.llm.components import Side, connect, grouped
 
 WORDS = 5
 PERCENT = 75  # Jaccard similarity, in hundredths, from which two sets link
@@ -134,55 +134,30 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * union).select("a", "b")
 
 
-def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the group that the links found so far put them in."""
-    found = components(links).withColumnRenamed("component", "_group")
-    return members.drop("group").join(found, "id", "left").withColumn("group", F.coalesce("_group", "id")).drop("_group")
+def _least_common(n_a: Column, n_b: Column) -> Column:
+    return F.ceil((n_a + n_b) * PERCENT / (100 + PERCENT))
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Enough links between sets to connect all that are reachable from each other."""
-    index = stored(_indexed(sets))
-    groups = stored(sets.select("id", F.col("id").alias("group")))
-    links, turn, most = None, 0, 0
-    fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
-    while True:  # each member against one other of its buckets, another one each time
-        turn += 1
-        members = index.join(groups, "id")
-        order = F.xxhash64("id", F.lit(turn))
-        heads = members.groupBy("gram").agg(F.min(F.struct(order.alias("o"), "id", "n", "group")).alias("head"))
-        tried = (
-            members.join(heads, "gram")
-            .where((F.col("head.group") != F.col("group")) & fits(F.col("head.n"), F.col("n")))
-            .groupBy(F.col("id").alias("a"))
-            .agg(F.min("head").alias("head"))
-            .select("a", F.col("head.id").alias("b"))
-        )
-        found = stored(_verified(tried, sets))
-        n_found = found.count()
-        links = found if links is None else links.union(found)
-        groups = stored(_grouped(groups, links))
-        most = max(most, n_found)
-        if n_found <= most // 10:
-            break
-    side = lambda end: index.join(groups, "id").select("gram", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "n", "place", "group")))
-    a, b = side("a"), side("b")
-    least = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))
-    reach = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = (
-        a.join(b, (a["gram"] == b["gram"]) & (a["id_a"] < b["id_b"]) & (a["group_a"] != b["group_b"]) & fits(a["n_a"], b["n_b"]) & (reach >= least))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), least.alias("least"))
-        .distinct()
-    )
-    return links.union(stored(_verified(_same_spread(pairs, sets), sets)))
+
+    def lengths(a: Side, b: Side) -> Column:
+        return F.least(a("n"), b("n")) * 100 >= F.greatest(a("n"), b("n")) * PERCENT
+
+    def places(a: Side, b: Side) -> Column:
+        return 1 + F.least(a("n") - a("place"), b("n") - b("place")) >= _least_common(a("n"), b("n"))
+
+    index = stored(_indexed(sets).withColumnRenamed("gram", "bucket"), "prefixes")
+    return connect(index, lambda pairs: _verified(_same_spread(pairs, sets), sets), lengths, places)
 
 
 def _same_spread(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Suffix filter: cut both sets at the same values; the parts' sizes may differ by the allowed distance at most."""
-    side = lambda end: sets.select(F.col("id").alias(end), F.col("bins").alias(f"bins_{end}"), F.col("n").alias(f"m_{end}"))
+    side = lambda end: sets.select(F.col("id").alias(end), F.col("bins").alias(f"bins_{end}"), F.col("n").alias(f"n_{end}"))
     apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    n_a, n_b = F.col("n_a"), F.col("n_b")
     found = pairs.join(side("a"), "a").join(side("b"), "b")
-    return found.where(apart <= F.col("m_a") + F.col("m_b") - 2 * F.col("least"))
+    return found.where(apart <= n_a + n_b - 2 * _least_common(n_a, n_b)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = WORDS) -> DataFrame:
@@ -210,7 +185,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept = rows.join(partners, rows["doc_id"] == partners["id"], "left_semi")
     sets = map_batches(kept, run, f"id {dict(rows.dtypes)['doc_id']}, n long, grams array<long>, bins array<int>")
     links = _links(stored(sets.dropDuplicates(["id"]), "partner-sets"))
-    groups = _grouped(classes.select("fingerprint", "id"), links).select("fingerprint", F.col("group").alias("component_id"))
+    groups = grouped(classes.select("fingerprint", "id"), links).select("fingerprint", F.col("group").alias("component_id"))
     return facts.join(groups, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
