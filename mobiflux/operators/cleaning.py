@@ -83,26 +83,6 @@ def clean(raw: DataFrame, spec: DatasetSpec, root: str | None = DEFAULT_ROOT) ->
     return loadable(raw, spec, root).select(*typed_columns(spec))
 
 
-def clean_movement_adm(raw: DataFrame, root: str | None = DEFAULT_ROOT) -> DataFrame:
-    return clean(raw, MOVEMENT_ADM, root)
-
-
-def clean_population_adm(raw: DataFrame, root: str | None = DEFAULT_ROOT) -> DataFrame:
-    return clean(raw, POPULATION_ADM, root)
-
-
-def clean_movement_tile(raw: DataFrame, root: str | None = DEFAULT_ROOT) -> DataFrame:
-    return clean(raw, MOVEMENT_TILE, root)
-
-
-def clean_population_tile(raw: DataFrame, root: str | None = DEFAULT_ROOT) -> DataFrame:
-    return clean(raw, POPULATION_TILE, root)
-
-
-def clean_colocation(raw: DataFrame, root: str | None = DEFAULT_ROOT) -> DataFrame:
-    return clean(raw, COLOCATION, root)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the stored raw-line tables, used by tests.
 # ---------------------------------------------------------------------------

@@ -96,7 +96,7 @@ class CrosswalkError(ValueError):
 
 def validate_lookup(lookup: DataFrame) -> None:
     """Reject a crosswalk whose alias lists repeat an alias; the message names them."""
-    bad = crosswalk_violations(lookup, LOOKUP_ALIAS_COLUMNS).orderBy("list_column", "value").limit(20).collect()
+    bad = crosswalk_violations(lookup, LOOKUP_ALIAS_COLUMNS).orderBy("list_column", "value").collect()
     if bad:
         listed = ", ".join(f"{r['list_column']}='{r['value']}' x{r['n']}" for r in bad)
         raise CrosswalkError(f"crosswalk repeats aliases: {listed}")

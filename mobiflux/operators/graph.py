@@ -4,45 +4,23 @@ Nodes are provinces and edges are aggregated flows, so the graph is bounded by
 the crosswalk, not by the raw data; still, every step is a distributed join and
 aggregation and nothing is gathered on the driver except convergence scalars.
 Each iteration references the previous state once, so iterations can be chained
-without the plan growing exponentially; the state is checkpointed to the shared
-checkpoint folder between rounds to cut lineage.
+without the plan growing exponentially; the state is written to the shared
+checkpoint folder between rounds, so joins know its size and plans stay short.
 """
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiflux.session import cut_lineage
+from mobiflux.session import stored
 
 _VIRTUAL = "\u0000dangling"  # carrier of the mass held by nodes without out-edges
-BROADCAST_EDGES = 5_000_000  # edge lists up to this many rows are broadcast to every step
-
+ONE_TASK_NODES = 1000
 
-@contextmanager
-def bounded_state(spark: SparkSession, n_rows: int, rows_per_partition: int = 50_000):
-    """Run iterations over a small, counted state with right-sized shuffles.
 
-    The iterated state has ``n_rows`` rows (checked by the caller). Its shuffles
-    use one partition per ``rows_per_partition`` rows and skip adaptive
-    re-planning, which otherwise dominates each tiny step; the session's own
-    settings are restored afterwards.
-    """
-    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, math.ceil(n_rows / rows_per_partition))))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        yield
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+class NotConverged(RuntimeError):
+    """An iterative measure was still changing after its last allowed round."""
 
 
 def _nodes(pairs: DataFrame) -> DataFrame:
@@ -65,9 +43,9 @@ def province_pagerank(
     between steps falls below ``tol``.
     """
     spark = pair_totals.sparkSession
-    pair_totals = cut_lineage(pair_totals.select("start_id", "end_id", "n_crisis"))
+    pair_totals = stored(pair_totals.select("start_id", "end_id", "n_crisis"))
     # Materialised so that every step's teleport term is a plain scan, not a distinct.
-    nodes = cut_lineage(_nodes(pair_totals))
+    nodes = stored(_nodes(pair_totals))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "province_id string, rank double")
@@ -79,36 +57,37 @@ def province_pagerank(
     dangling = nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti")
     to_carrier = dangling.select(F.col("id").alias("src"), F.lit(_VIRTUAL).alias("dst"), F.lit(1.0).alias("p"))
     from_carrier = nodes.select(F.lit(_VIRTUAL).alias("src"), F.col("id").alias("dst"), F.lit(damping / n).alias("p"))
-    transitions = cut_lineage(flow.unionByName(to_carrier).unionByName(from_carrier))
-    if transitions.count() <= BROADCAST_EDGES:  # counted once on the materialised edges
-        transitions = F.broadcast(transitions)
+    transitions = stored(flow.unionByName(to_carrier).unionByName(from_carrier))
     teleport = nodes.select(F.col("id"), F.lit((1.0 - damping) / n).alias("rank"))
 
     def step(state: DataFrame) -> DataFrame:
         moved = state.withColumnRenamed("id", "src").join(transitions, "src").select(
             F.col("dst").alias("id"), (F.col("rank") * F.col("p")).alias("rank")
         )
-        return teleport.unionByName(moved).groupBy("id").agg(F.sum("rank").alias("rank"))
+        arrived = teleport.unionByName(moved)
+        # a small network fits one task, which spares every step its shuffle
+        return (arrived.coalesce(1) if n <= ONE_TASK_NODES else arrived).groupBy("id").agg(F.sum("rank").alias("rank"))
 
     state = nodes.select("id", F.lit(1.0 / n).alias("rank")).unionByName(
         spark.createDataFrame([(_VIRTUAL, 0.0)], "id string, rank double")
     )
     done = 0
-    with bounded_state(spark, n):
-        while done < max_iter:
-            for _ in range(chain - 1):
-                state = step(state)
-            prev = cut_lineage(state)
-            state = step(prev)
-            done += chain
-            delta = (
-                state.join(prev.withColumnRenamed("rank", "_prev"), "id", "full")
-                .agg(F.sum(F.abs(F.coalesce(F.col("rank"), F.lit(0.0)) - F.coalesce(F.col("_prev"), F.lit(0.0)))))
-                .collect()[0][0]
-            )
-            if delta is not None and delta < tol:
-                break
-        state = cut_lineage(state)
+    while done < max_iter:
+        for _ in range(chain - 1):
+            state = step(state)
+        prev = stored(state)
+        state = step(prev)
+        done += chain
+        delta = (
+            state.join(prev.withColumnRenamed("rank", "_prev"), "id", "full")
+            .agg(F.sum(F.abs(F.coalesce(F.col("rank"), F.lit(0.0)) - F.coalesce(F.col("_prev"), F.lit(0.0)))))
+            .collect()[0][0]
+        )
+        if delta is not None and delta < tol:
+            break
+    else:
+        raise NotConverged(f"ranks still changed by {delta} after {max_iter} steps")
+    state = stored(state)
     return state.where(F.col("id") != _VIRTUAL).select(F.col("id").alias("province_id"), "rank")
 
 
@@ -120,7 +99,7 @@ def mobility_k_step_reach(total_probabilities: DataFrame, k: int = 7) -> DataFra
     taken by repeated squaring, each product a join on the middle province and a
     sum per (start, end), keeping only entries of paths that exist.
     """
-    total_probabilities = cut_lineage(total_probabilities.select("start_id", "end_id", "n_crisis_prob"))
+    total_probabilities = stored(total_probabilities.select("start_id", "end_id", "n_crisis_prob"))
     probs = total_probabilities.select(
         "start_id", "end_id", F.coalesce(F.col("n_crisis_prob"), F.lit(0.0)).alias("p")
     )
@@ -129,13 +108,13 @@ def mobility_k_step_reach(total_probabilities: DataFrame, k: int = 7) -> DataFra
     absorbing = nodes.join(positive.select(F.col("start_id").alias("id")).distinct(), "id", "left_anti").select(
         F.col("id").alias("start_id"), F.col("id").alias("end_id"), F.lit(1.0).alias("p")
     )
-    q = cut_lineage(positive.unionByName(absorbing))
+    q = stored(positive.unionByName(absorbing))
 
     def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
         left = a.select("start_id", F.col("end_id").alias("_mid"), F.col("p").alias("_a"))
         right = b.select(F.col("start_id").alias("_mid"), "end_id", F.col("p").alias("_b"))
         prod = left.join(right, "_mid").groupBy("start_id", "end_id").agg(F.sum(F.col("_a") * F.col("_b")).alias("p"))
-        return cut_lineage(prod.where(F.col("p") > 0))
+        return stored(prod.where(F.col("p") > 0))
 
     result, base, e = None, q, k
     while e > 0:
@@ -157,33 +136,33 @@ def od_connected_components_daily(daily: DataFrame, max_iter: int = 200) -> Data
     its label (pointer jumping), until no label changes; the label is then the
     smallest id in its component.
     """
-    links = cut_lineage(
+    links = stored(
         daily.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
             "date", F.col("start_id").alias("a"), F.col("end_id").alias("b")
         )
     )
-    edges = cut_lineage(links.unionByName(links.select("date", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(edges.select("date", F.col("a").alias("province_id"), F.col("a").alias("component")).distinct())
-    # One label per (day, province): bounded by the calendar and the crosswalk.
-    with bounded_state(edges.sparkSession, labels.count()):
-        for _ in range(max_iter):
-            offered = labels.withColumnRenamed("province_id", "a").join(edges, ["date", "a"]).select(
-                "date", F.col("b").alias("province_id"), F.col("component")
-            )
-            hooked = labels.unionByName(offered).groupBy("date", "province_id").agg(F.min("component").alias("component"))
-            # Pointer jumping: also take the label of one's label, halving the distance to the root.
-            parents = hooked.select("date", F.col("province_id").alias("component"), F.col("component").alias("_up"))
-            new = cut_lineage(
-                hooked.join(parents, ["date", "component"], "left").select(
-                    "date", "province_id", F.least("component", F.coalesce("_up", "component")).alias("component")
-                )
+    edges = stored(links.unionByName(links.select("date", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = stored(edges.select("date", F.col("a").alias("province_id"), F.col("a").alias("component")).distinct())
+    for _ in range(max_iter):
+        offered = labels.withColumnRenamed("province_id", "a").join(edges, ["date", "a"]).select(
+            "date", F.col("b").alias("province_id"), F.col("component")
+        )
+        hooked = labels.unionByName(offered).groupBy("date", "province_id").agg(F.min("component").alias("component"))
+        # Pointer jumping: also take the label of one's label, halving the distance to the root.
+        parents = hooked.select("date", F.col("province_id").alias("component"), F.col("component").alias("_up"))
+        new = stored(
+            hooked.join(parents, ["date", "component"], "left").select(
+                "date", "province_id", F.least("component", F.coalesce("_up", "component")).alias("component")
             )
-            changed = new.join(labels.withColumnRenamed("component", "_old"), ["date", "province_id"]).where(
-                F.col("component") != F.col("_old")
-            ).limit(1).count()
-            labels = new
-            if changed == 0:
-                break
+        )
+        changed = new.join(labels.withColumnRenamed("component", "_old"), ["date", "province_id"]).where(
+            F.col("component") != F.col("_old")
+        ).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    else:
+        raise NotConverged(f"components still changed after {max_iter} rounds")
     return labels
 
 
@@ -196,11 +175,11 @@ def flow_communities(pair_totals: DataFrame, strongest: int = 3, max_iter: int =
     province, so every province links only to its closest partners. Every round, each province adopts the label with
     the largest total tie weight among its neighbours (its own label counts with
     its strongest tie, which damps oscillation; ties go to the smallest label),
-    until no label changes or ``max_iter`` rounds. Provinces without strong ties
+    until no label changes. Provinces without strong ties
     are their own community. Also reports each community's size.
     """
     spark = pair_totals.sparkSession
-    pair_totals = cut_lineage(pair_totals.select("start_id", "end_id", "n_crisis"))
+    pair_totals = stored(pair_totals.select("start_id", "end_id", "n_crisis"))
     moves = pair_totals.where((F.col("start_id") != F.col("end_id")) & (F.col("n_crisis") > 0)).select(
         "start_id", "end_id", F.col("n_crisis").cast("double").alias("flow")
     )
@@ -214,32 +193,32 @@ def flow_communities(pair_totals: DataFrame, strongest: int = 3, max_iter: int =
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.col("w").desc(), F.col("b")))
     top = ties.select("a", "b", "w", rank.alias("_r")).where(F.col("_r") <= strongest)
     kept = top.select("a", "b").unionByName(top.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = cut_lineage(ties.join(kept, ["a", "b"], "left_semi"))
+    edges = stored(ties.join(kept, ["a", "b"], "left_semi"))
     self_w = edges.groupBy("a").agg(F.max("w").alias("w")).select(F.col("a"), F.col("a").alias("b"), "w")
-    with_self = cut_lineage(edges.unionByName(self_w))
+    with_self = stored(edges.unionByName(self_w))
     nodes = _nodes(pair_totals)
-    n = nodes.count()
-    labels = cut_lineage(nodes.select(F.col("id").alias("province_id"), F.col("id").alias("community")))
-    with bounded_state(spark, max(n, 1)):
-        for _ in range(max_iter):
-            votes = labels.withColumnRenamed("province_id", "b").join(with_self, "b").select(
-                F.col("a").alias("province_id"), F.col("community"), F.col("w")
-            )
-            scored = votes.groupBy("province_id", "community").agg(F.sum("w").alias("score"))
-            best = scored.groupBy("province_id").agg(
-                F.min_by("community", F.struct(-F.col("score"), F.col("community"))).alias("_best")
-            )
-            new = cut_lineage(
-                labels.join(best, "province_id", "left").select(
-                    "province_id", F.coalesce("_best", "community").alias("community")
-                )
+    labels = stored(nodes.select(F.col("id").alias("province_id"), F.col("id").alias("community")))
+    for _ in range(max_iter):
+        votes = labels.withColumnRenamed("province_id", "b").join(with_self, "b").select(
+            F.col("a").alias("province_id"), F.col("community"), F.col("w")
+        )
+        scored = votes.groupBy("province_id", "community").agg(F.sum("w").alias("score"))
+        best = scored.groupBy("province_id").agg(
+            F.min_by("community", F.struct(-F.col("score"), F.col("community"))).alias("_best")
+        )
+        new = stored(
+            labels.join(best, "province_id", "left").select(
+                "province_id", F.coalesce("_best", "community").alias("community")
             )
-            changed = new.join(labels.withColumnRenamed("community", "_old"), "province_id").where(
-                F.col("community") != F.col("_old")
-            ).limit(1).count()
-            labels = new
-            if changed == 0:
-                break
+        )
+        changed = new.join(labels.withColumnRenamed("community", "_old"), "province_id").where(
+            F.col("community") != F.col("_old")
+        ).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    else:
+        raise NotConverged(f"communities still changed after {max_iter} rounds")
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("province_id", "community", "community_size")
 

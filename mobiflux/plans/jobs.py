@@ -14,7 +14,10 @@ tables; the test suite compares the jobs against them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobiflux.datasets import (
     COLOCATION,
@@ -85,10 +88,12 @@ def lookup_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest(spark, folder, spec, warehouse_root):
+    """The stored table after a refresh; without a dataset folder, the old one or else no rows."""
+    from mobiflux.plans.refresh import ingest_dataset
+
     raw = _raw(spark, folder)
-    scan = file_sources.scan_dataset_files(raw.listing(), (spec,))
-    file_sources.warn_on_scan(scan, (spec,))
-    return _warehouse(spark, warehouse_root).write_table(spec.table, cleaning.clean(raw.lines(spec), spec))
+    stored, _ = ingest_dataset(_warehouse(spark, warehouse_root), raw, spec.table)
+    return stored if stored is not None else cleaning.clean(raw.lines(spec), spec).where("false")
 
 
 def ingest_movement_adm(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
@@ -114,10 +119,12 @@ def ingest_colocation(spark: SparkSession, folder: str, warehouse_root: str | No
 
 def ingest_health_series(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """The four health series of listed keys; missing files are reported, the rest loaded."""
-    from mobiflux.plans.refresh import ingest_health
+    from mobiflux.plans.refresh import health_table, ingest_health
 
-    stored = ingest_health(_warehouse(spark, warehouse_root), _raw(spark, folder))
-    return stored.select("indicator", "province", "date_time", "cases")
+    wh = _warehouse(spark, warehouse_root)
+    stored = [health_table(wh, ind).withColumn("indicator", F.lit(ind)) for ind in ingest_health(wh, _raw(spark, folder))]
+    found = reduce(DataFrame.unionByName, stored) if stored else health_series_table(spark, folder).where("false")
+    return found.select("indicator", "province", "date_time", "cases")
 
 
 def load_province_lookup(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:

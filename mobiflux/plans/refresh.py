@@ -15,6 +15,7 @@ Each returns a small report DataFrame (relation name, kind, row count).
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,6 @@ from mobiflux.sources.lookup import lookup_text
 
 log = logging.getLogger(__name__)
 
-HEALTH_TABLE = "health_series"  # one stored table, partitioned by indicator
 MONTH = "month"  # partition column of movement_prov: first day of the month
 VIEW_NAMES = (
     "movement_prov_totalfrom",
@@ -59,12 +59,8 @@ def _report(spark: SparkSession, rows: list[tuple], with_kind: bool) -> DataFram
 
 
 def health_table(wh: Warehouse, indicator: str) -> DataFrame:
-    """A per-indicator health table (``iss_<indicator>``) of the stored series."""
-    return (
-        wh.table(HEALTH_TABLE)
-        .where(F.col("indicator") == indicator)
-        .select("province", "date_time", "cases")
-    )
+    """The stored health table ``iss_<indicator>``."""
+    return wh.table(f"iss_{indicator}")
 
 
 def stored_movement_prov(wh: Warehouse) -> DataFrame:
@@ -103,15 +99,25 @@ def ingest_dataset(wh: Warehouse, source, table: str) -> tuple[DataFrame | None,
     return wh.write_counted(table, typed)
 
 
-def ingest_health(wh: Warehouse, source) -> DataFrame:
-    """Load the health series of listed keys; publish ``iss_<indicator>`` over its partitions."""
-    scan = scan_keyed_files(source.key_list(), source.listing())
+def ingest_health(wh: Warehouse, source) -> dict[str, int]:
+    """Load the series of listed keys into ``iss_<indicator>`` tables; rows of each that is stored.
+
+    Only listed files are read. An indicator of which no file is there keeps its old table.
+    """
+    scan = scan_keyed_files(source.key_list(), source.listing()).cache()
     warn_missing(scan)
-    series = clean_health_series(source.health_lines(), source.key_list())
-    stored = wh.write_table(HEALTH_TABLE, series.repartition("indicator"), partition_by=["indicator"])
+    present = scan.where("present").select("indicator", "path").collect()  # at most one per key and indicator
+    scan.unpersist()
+    rows = {}
     for ind in HEALTH_INDICATORS:
-        wh.publish_view(f"iss_{ind}", health_table(wh, ind))
-    return stored
+        paths = [r["path"] for r in present if r["indicator"] == ind]
+        if paths:
+            series = clean_health_series(source.health_lines(paths), source.key_list(), (ind,))
+            rows[ind] = wh.write_counted(f"iss_{ind}", series.drop("indicator"))[1]
+        elif wh.has_table(f"iss_{ind}"):
+            log.warning("no health file of %s; keeping table iss_%s as it was", ind, ind)
+            rows[ind] = health_table(wh, ind).count()
+    return rows
 
 
 def ingest_lookup(wh: Warehouse, source) -> tuple[DataFrame, int]:
@@ -129,10 +135,8 @@ def load_raw_extracts(spark: SparkSession, source, warehouse_root: str, enabled=
         t, n = ingest_dataset(wh, source, table)
         if t is not None:
             rows.append((table, "table", n if n is not None else t.count()))
-    stored = ingest_health(wh, source)
-    per_indicator = {r["indicator"]: r["n"] for r in stored.groupBy("indicator").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for ind in HEALTH_INDICATORS:
-        rows.append((f"iss_{ind}", "table", per_indicator.get(ind, 0)))
+    for ind, n in ingest_health(wh, source).items():
+        rows.append((f"iss_{ind}", "table", n))
     rows.append(("province_lookup", "table", ingest_lookup(wh, source)[1]))
     return _report(spark, rows, with_kind=False)
 
@@ -194,6 +198,7 @@ STORED_TABLES = (
     "issname2id",
     "population_prov",
     "covid_prov",
+    *(f"iss_{ind}" for ind in HEALTH_INDICATORS),
 )
 
 
@@ -207,10 +212,6 @@ def register_tables(wh: Warehouse) -> list[str]:
     if wh.has_table("movement_prov"):
         wh.publish_view("movement_prov", stored_movement_prov(wh))
         names.append("movement_prov")
-    if wh.has_table(HEALTH_TABLE):
-        for ind in HEALTH_INDICATORS:
-            wh.publish_view(f"iss_{ind}", health_table(wh, ind))
-            names.append(f"iss_{ind}")
     return names
 
 
@@ -238,8 +239,8 @@ def incremental_refresh_movement_prov(
 
     Touched months are those holding any loaded line of a file that arrived after
     the cutoff. Those months are recomputed from every read file - old and new
-    contributions summed before rounding - and written over the same month
-    partitions of the stored table; other months are left untouched. Rerunning
+    contributions summed before rounding - and take the place of the same months in
+    a new version of the stored table; other months are taken over as they are. Rerunning
     with the same cutoff rewrites the same months with the same rows.
     """
     from mobiflux.datasets import DEFAULT_ROOT, MOVEMENT_ADM
@@ -269,5 +270,6 @@ def incremental_refresh_movement_prov(
     affected = lines.where(in_touched)
     typed = affected.select(*cleaning.typed_columns(MOVEMENT_ADM))
     recomputed = rollups.movement_prov(typed, lookup).withColumn(MONTH, month_of("date_time")).repartition(MONTH)
-    wh.overwrite_partitions("movement_prov", recomputed, [MONTH])
+    months = [date.fromisoformat(f"{p}-01") for p in prefixes]
+    wh.replace_partitions("movement_prov", recomputed, MONTH, months)
     return stored_movement_prov(wh)

@@ -221,12 +221,6 @@ LOAD_POPULATION_TILE_SQL = jobs.INGEST_POPULATION_TILE_SQL
 LOAD_MOVEMENT_TILE_SQL = jobs.INGEST_MOVEMENT_TILE_SQL
 LOAD_COLOCATION_SQL = jobs.INGEST_COLOCATION_SQL
 LOAD_HEALTH_SERIES_SQL = jobs.INGEST_HEALTH_SERIES_SQL
-JOIN_OD_ENDPOINTS_SQL = f"""
-SELECT ma.date_time, a.province_id AS start_id, b.province_id AS end_id, ma.n_crisis, ma.n_baseline
-FROM ({jobs.INGEST_MOVEMENT_ADM_SQL}) ma
-JOIN ({jobs.FBID2ID_SQL}) a ON a.fb_province_id = ma.start_polygon_id
-JOIN ({jobs.FBID2ID_SQL}) b ON b.fb_province_id = ma.end_polygon_id
-"""
 JOIN_REGION_NAME_SQL = f"""
 SELECT pa.date_time, n.province_id, pa.n_baseline, pa.n_crisis, pa.density_baseline, pa.density_crisis
 FROM ({jobs.INGEST_POPULATION_ADM_SQL}) pa JOIN ({jobs.FBNAME2ID_SQL}) n ON n.fb_province_name = pa.polygon_name

@@ -9,16 +9,23 @@ readable, a rerun simply commits a newer one, and rows are never doubled.
 Views are lazy DataFrames registered as temporary views; they compute nothing
 until read and are re-registered by :meth:`Warehouse.open`-style plans.
 
-Tables may be partitioned (``movement_prov`` by day) so that an incremental
-refresh can overwrite just the touched partitions of the current version.
+Tables may be partitioned (``movement_prov`` by month). An incremental refresh
+takes the untouched partitions over into a new version, so files that open
+readers and views use are never changed, and a run that stops part way changes
+nothing. Each version keeps its schema beside its data, so empty tables read back.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SCHEMA_FILE = "_schema.json"
 
 
 class Warehouse:
@@ -58,7 +65,6 @@ class Warehouse:
         The count is observed while the rows are written, so it costs no extra job.
         """
         from pyspark.sql import Observation
-        from pyspark.sql import functions as F
 
         seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         stored = self.write_table(name, df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by)
@@ -70,26 +76,30 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/{version}")
+        path = f"{self.root}/{name}/{version}"
+        writer.parquet(path)
+        fs, p = self._fs_path(f"{path}/{SCHEMA_FILE}")
+        out = fs.create(p)
+        out.write(bytearray(df.schema.json(), "utf-8"))
+        out.close()
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no committed version of table '{name}' under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` inside the current version."""
-        path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of table '{name}' under {self.root}")
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+        fs, p = self._fs_path(f"{path}/{SCHEMA_FILE}")
+        if not fs.exists(p):  # stopped between the data and its schema
+            return self.spark.read.parquet(path)
+        stream = fs.open(p)
+        schema = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: list) -> DataFrame:
+        """Commit a version in which ``df`` stands in place of the partitions where ``column`` has one of ``values``."""
+        kept = self.table(name).where(~F.col(column).isin(values))
+        return self.write_table(name, kept.unionByName(df.select(*kept.columns)), partition_by=[column])
 
     # -- views
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def make_parser(columns: tuple[str, ...], required: tuple[str, ...], base_len: i
             for row_no, rec in enumerate(reader, start=1):
                 if not rec:
                     continue
-                yield row_no, [rec[i] if i is not None and i < len(rec) else None for i in picks]
+                if len(rec) < len(header):
+                    raise ValueError(f"{label}: data line {row_no} has {len(rec)} of {len(header)} fields")
+                yield row_no, [rec[i] if i is not None else None for i in picks]
 
         def readable_member(name: str) -> bool:
             return name.endswith(".csv") and "/" not in name and not name.startswith(".")

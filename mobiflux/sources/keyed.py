@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 
 def listed_keys(key_list: DataFrame) -> DataFrame:
-    """One row per key of the comma-separated key list (column ``key``)."""
-    return key_list.select(F.explode(F.split(F.col("line"), ",", -1)).alias("key"))
+    """One row per distinct key of the comma-separated key list (column ``key``)."""
+    return key_list.select(F.explode(F.split(F.col("line"), ",", -1)).alias("key")).distinct()
 
 
 def expected_health_files(
@@ -72,7 +72,7 @@ def warn_missing(scan: DataFrame) -> list[str]:
 
 
 SCAN_KEYED_FILES_SQL = """
-WITH keys AS (SELECT unnest(string_split(line, ',')) AS key FROM health_key_list),
+WITH keys AS (SELECT DISTINCT unnest(string_split(line, ',')) AS key FROM health_key_list),
 ind AS (SELECT unnest(['deceduti', 'ricoveri', 'positivi', 'terapia_intensiva']) AS indicator),
 files AS (SELECT key, indicator, 'iss_data/iss_bydate_' || key || '_' || indicator || '.csv' AS path FROM keys, ind)
 SELECT key, indicator, path, path IN (SELECT path FROM raw_files) AS present FROM files

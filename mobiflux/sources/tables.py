@@ -31,10 +31,9 @@ LINE_TABLES = {
 class RawTables:
     """Stored tables of delivered lines under one folder (``<folder>/<name>.parquet``)."""
 
-    root = DEFAULT_ROOT
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str = DEFAULT_ROOT):
         self.spark = spark
+        self.root = root
         self.folder = folder.rstrip("/")
 
     def read(self, name: str) -> DataFrame:
@@ -43,8 +42,10 @@ class RawTables:
     def lines(self, spec: DatasetSpec) -> DataFrame:
         return self.read(LINE_TABLES[spec.table])
 
-    def health_lines(self) -> DataFrame:
-        return self.read("health_rows")
+    def health_lines(self, paths: list[str] | None = None) -> DataFrame:
+        """Health lines; with ``paths``, those of the given files."""
+        lines = self.read("health_rows")
+        return lines if paths is None else lines.where(F.col("source_path").isin(paths))
 
     def listing(self) -> DataFrame:
         return self.read("raw_files")

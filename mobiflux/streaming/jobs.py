@@ -31,18 +31,21 @@ from mobiflux.plans.warehouse import Warehouse
 from mobiflux.session import cut_lineage
 
 MONTH = "month"  # partition column of the maintained tables
+MAX_FILES = 1000  # per micro-batch: a backlog is worked off in few batches that still fit in memory
+ANY_AGE = "36500d"  # moved and replicated files keep old times; none is too old to be read
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 # ---------------------------------------------------------------- sources
 def landed_line_stream(
-    spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int = 20
+    spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int = MAX_FILES
 ) -> DataFrame:
     """Raw lines from Parquet files landing in ``landing_dir``, oldest files first."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", ANY_AGE)
         .parquet(landing_dir)
     )
 
@@ -53,7 +56,7 @@ def raw_file_stream(
     relative_folder: str,
     columns: tuple[str, ...],
     required: tuple[str, ...] = (),
-    max_files_per_trigger: int = 20,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> DataFrame:
     """Raw lines of CSV and ZIP files arriving directly in ``raw_root/relative_folder``.
 
@@ -78,6 +81,7 @@ def raw_file_stream(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", "true")
         .load(escape_glob(listen))
         .where(
@@ -126,9 +130,9 @@ def stream_ingest_health(lines: DataFrame, key_list: DataFrame, table_path: str,
 def upsert_months(wh: Warehouse, name: str, updates: DataFrame, keys: list[str]) -> list:
     """Merge ``updates`` (absolute values per key, with a ``month`` column) into a month-partitioned table.
 
-    Only the touched month partitions are read and rewritten. The merged rows are
-    checkpointed first, so the overwrite never reads the files it replaces.
-    Returns the touched months.
+    The result is a new version of the table, so a run that stops part way leaves
+    the old one, and the batch, which holds absolute values, can simply be merged
+    again. Returns the touched months.
     """
     updates = cut_lineage(updates)
     months = [r[MONTH] for r in updates.select(MONTH).distinct().collect()]
@@ -139,8 +143,7 @@ def upsert_months(wh: Warehouse, name: str, updates: DataFrame, keys: list[str])
         return months
     current = wh.table(name).where(F.col(MONTH).isin(months))
     kept = current.join(updates.select(*keys), keys, "left_anti")
-    merged = cut_lineage(kept.unionByName(updates.select(*current.columns)).repartition(MONTH))
-    wh.overwrite_partitions(name, merged, [MONTH])
+    wh.replace_partitions(name, kept.unionByName(updates.select(*current.columns)), MONTH, months)
     return months
 
 
@@ -222,7 +225,7 @@ def stream_daily_outflow(
         daily = rollups.movement_prov_totalday_totalfrom(rollups.movement_prov_totalday(slots))
         out = daily.withColumn(MONTH, month_of("date")).repartition(MONTH)
         if wh.has_table("daily_outflow"):
-            wh.overwrite_partitions("daily_outflow", cut_lineage(out), [MONTH])
+            wh.replace_partitions("daily_outflow", out, MONTH, months)
         else:
             wh.write_table("daily_outflow", out, partition_by=[MONTH])
 

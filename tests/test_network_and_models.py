@@ -267,3 +267,15 @@ def test_communities_match_plain_label_propagation(spark, sf_small):
     rows = [tuple(r) for r in pairs.collect()]
     got = {r["province_id"]: r["community"] for r in graph.flow_communities(pairs).collect()}
     assert got == _communities_python(rows)
+
+
+def test_measures_that_do_not_converge_raise(spark):
+    import pytest
+
+    from mobiflux.operators import graph
+
+    pairs = spark.createDataFrame([(a, b, 1 + k) for k, (a, b) in enumerate(["ab", "bc", "cd", "da", "ac"])], "start_id string, end_id string, n_crisis long")
+    with pytest.raises(graph.NotConverged):
+        graph.province_pagerank(pairs, max_iter=5)
+    with pytest.raises(graph.NotConverged):
+        graph.od_connected_components_daily(pairs.selectExpr("DATE'2020-03-01' AS date", "*"), max_iter=1)

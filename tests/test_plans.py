@@ -84,3 +84,26 @@ def test_incremental_refresh_equals_full_build(spark, sf_small, scratch):
     assert partial < len(want)
     assert once == want
     assert twice == want
+
+
+def test_missing_folders_keep_every_stored_table(spark, sf_small, scratch, monkeypatch):
+    root = os.path.join(scratch, "wh")
+    jobs.ingest_movement_adm(spark, sf_small, root)
+    jobs.ingest_health_series(spark, sf_small, root)
+    before = {t: Warehouse(spark, root).table(t).count() for t in ("movement_adm", "iss_positivi", "iss_ricoveri")}
+    monkeypatch.setattr(RawTables, "listing", lambda self: self.read("raw_files").where("false"))
+    assert jobs.ingest_movement_adm(spark, sf_small, root).count() == before["movement_adm"] > 0
+    assert jobs.ingest_health_series(spark, sf_small, root).where("indicator = 'positivi'").count() == before["iss_positivi"] > 0
+    assert {t: Warehouse(spark, root).table(t).count() for t in before} == before
+
+
+def test_open_views_survive_an_incremental_refresh(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "n int, part string")
+    wh.write_table("t", rows, ["part"])
+    view = wh.publish_view("t_view", wh.table("t"))
+    wh.replace_partitions("t", spark.createDataFrame([(9, "a")], "n int, part string"), "part", ["a"])
+    assert sorted(r["n"] for r in view.collect()) == [1, 2, 3]
+    assert sorted(r["n"] for r in wh.table("t").collect()) == [3, 9]
+    wh.write_table("t", rows.where("false"), ["part"])
+    assert wh.table("t").count() == 0
