@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflux.llm import decontamination, line_dedup, ngram_join, packing, quality
-from mobiflux.llm.common import read_table, stored, tokenizer_path
+from mobiflux.llm.common import read_table, tokenizer_path
 from mobiflux.llm.jobs import BYTE_BPE
+from mobiflux.session import stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:

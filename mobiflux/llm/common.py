@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mobiflux.session import scratch_path
-
 # Copies of a small join side; a key with a third of all rows is spread over as many tasks.
 SALTS = 64
 
@@ -46,16 +44,6 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(run, types)
 
 
-def stored(df: DataFrame, label: str = "rows") -> DataFrame:
-    """Write a result to the shared checkpoint folder and continue from the stored rows.
-
-    Unlike a checkpoint, this computes the result once, and later joins know its size.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: Column, how: str = "left") -> DataFrame:
     """Join a large side to one row per key, dealing the rows of a hot key out to many tasks.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflux.llm import decontamination, language, licenses, line_dedup, ngram_join, packing, piece_counts, quality, slots, token_files
-from mobiflux.llm.common import read_table, stored, tokenizer_path
-from mobiflux.session import scratch_path
+from mobiflux.llm.common import read_table, tokenizer_path
+from mobiflux.session import scratch_path, stored
 
 SHARDS = 8
 MAX_TOKENS = 4096

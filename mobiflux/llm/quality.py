@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobiflux.llm.common import column_bytes, map_batches, salted_join, stored
+from mobiflux.llm.common import column_bytes, map_batches, salted_join
+from mobiflux.session import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_WORDS = 0.5  # share of words in repeated three-word windows
