@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from mobiflux.session import stored
 
 
-
-
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); a component is named by its smallest id.
 
@@ -36,10 +34,12 @@ def components(links: DataFrame) -> DataFrame:
 Side = Callable[[str], Column]
 
 
-def grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members (id, ...) with ``group``, the smallest id that the links connect each with."""
-    found = components(links).withColumnRenamed("component", "_group")
-    return members.drop("group").join(found, "id", "left").withColumn("group", F.coalesce("_group", "id")).drop("_group")
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (id, group) after joining those that the links (a, b) connect; only group names are followed."""
+    name = lambda end: groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}"))
+    between = links.join(name("a"), "a").join(name("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    names = components(between).withColumnRenamed("id", "group")
+    return groups.join(names, "group", "left").select("id", F.coalesce("component", "group").alias("group"))
 
 
 def connect(
@@ -48,7 +48,7 @@ def connect(
     fits: Callable[[Side, Side], Column],
     may_link: Callable[[Side, Side], Column] | None = None,
 ) -> DataFrame:
-    """Links (a, b) that connect all ids which verified pairs within buckets connect.
+    """(id, group) for all ids: the smallest id that verified pairs within buckets connect each with.
 
     ``index`` has a row (bucket, id, ...) per membership; ``verify`` keeps the
     pairs (a, b) that really link; ``fits`` and ``may_link`` rule out pairs by the
@@ -56,12 +56,12 @@ def connect(
 
     First each member meets one other of its buckets, another one each time, for as
     long as that finds many links: large groups of copies collapse in a few rounds.
-    Then all pairs that are still in different groups are verified, so no link
-    is missed and thousands of copies never form all their pairs.
+    Then all pairs that are still in different groups and pass the filters are
+    verified, so no link is missed and thousands of copies never form all their pairs.
     """
     groups = stored(index.select("id").distinct().withColumn("group", F.col("id")), "groups")
     rest = [c for c in index.columns if c != "bucket"]
-    links, turn, most = None, 0, 0
+    turn, most = 0, 0
     while True:
         turn += 1
         members = index.join(groups, "id")
@@ -71,8 +71,8 @@ def connect(
         tried = members.join(heads, "bucket").where(other).groupBy(F.col("id").alias("a")).agg(F.min("head").alias("head"))
         found = stored(verify(tried.select("a", F.col("head.id").alias("b"))), "links")
         n_found = found.count()
-        links = found if links is None else links.union(found)
-        groups = stored(grouped(groups, links), "groups")
+        if n_found:
+            groups = stored(_merged(groups, found), "groups")
         most = max(most, n_found)
         if n_found <= most // 10:
             break
@@ -83,4 +83,5 @@ def connect(
     left, right = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     apart = (left("bucket") == right("bucket")) & (left("id") < right("id")) & (left("group") != right("group"))
     pairs = a.join(b, apart & fits(left, right) & (may_link or fits)(left, right))
-    return links.union(stored(verify(pairs.select(left("id").alias("a"), right("id").alias("b")).distinct()), "links"))
+    found = stored(verify(pairs.select(left("id").alias("a"), right("id").alias("b")).distinct()), "links")
+    return groups if found.isEmpty() else _merged(groups, found)

@@ -13,13 +13,14 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobiflux.llm.components import components, connect
+from mobiflux.llm.components import Side, connect
 from mobiflux.session import stored
 
 SHINGLE = 10  # characters
 MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase, and stay
 SIMILARITY = 0.8
 BANDS, ROWS = 7, 4  # at the threshold, 97 of 100 pairs share a bucket; 99.8 at a similarity of 0.9
+PARITIES = 4  # 64-bit words of a line's sketch
 FILTER_WORDS = 1 << 17  # 64-bit words of the line filter, 2 MB when broadcast
 
 _numbers = random.Random(0)
@@ -63,27 +64,55 @@ def _only(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.col("_bits").bitwiseAND(one("line_id")) != 0).drop("_word", "_bits")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines with at least the wanted Jaccard similarity of their shingles."""
-    side = lambda end: texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}"))
+def _shingles(line: str) -> Column:
+    """Distinct shingle hashes of a line."""
     at = lambda chars: F.sequence(F.lit(0), (F.octet_length(chars) / 4).cast("int") - SHINGLE)
     one = lambda chars: F.transform(at(chars), lambda k: F.xxhash64(F.substring(chars, k * 4 + 1, F.lit(4 * SHINGLE))))
     # the outer transform encodes a line once, not once per shingle
-    grams = lambda c: F.array_distinct(F.transform(F.array(F.encode(c, "UTF-32")), one)[0])
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), one)[0])
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """(id, n, p0 to p3): number of shingles, and for 256 ranges of their hashes whether each holds an odd number.
+
+    Two lines differ in at least as many shingles as in such bits.
+    """
+
+    def parity(word: int) -> Column:
+        bit = lambda g: F.call_function("shiftleft", F.lit(1).cast("long"), g.bitwiseAND(F.lit(63)).cast("int"))
+        own = lambda g: F.shiftright(g, 6).bitwiseAND(F.lit(PARITIES - 1)) == word
+        return F.aggregate("x", F.lit(0).cast("long"), lambda bits, g: F.when(own(g), bits.bitwiseXOR(bit(g))).otherwise(bits))
+
+    # passing through a generator, the shingles are hashed once and not once per word
+    hashed = texts.select(F.col("line_id").alias("id"), F.explode(F.array(_shingles("line"))).alias("x"))
+    return hashed.select("id", F.size("x").alias("n"), *(parity(k).alias(f"p{k}") for k in range(PARITIES)))
+
+
+def _may_resemble(a: Side, b: Side) -> Column:
+    """Whether two lines' sketches allow the wanted similarity; never false for lines that have it."""
+    apart = sum((F.bit_count(a(f"p{k}").bitwiseXOR(b(f"p{k}"))) for k in range(PARITIES)), F.lit(0))
+    allowed = (a("n") + b("n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 0.001
+    return (F.abs(a("n") - b("n")) <= allowed) & (apart <= allowed)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines with at least the wanted Jaccard similarity of their shingles."""
+    side = lambda end: texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    both = both.select("a", "b", grams("line_a").alias("x"), grams("line_b").alias("y"))
+    both = both.select("a", "b", _shingles("line_a").alias("x"), _shingles("line_b").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """Verified links (a, b) that connect the similar ones of the distinct lines that share a bucket."""
+    """(id, group) of the distinct lines that share a bucket; similar ones are connected."""
     buckets = signed.select(F.col("line_id").alias("id"), F.explode(F.array(*(_bucket(k) for k in range(BANDS)))).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    index = stored(buckets.join(shared, "bucket"), "line-buckets")
-    ids = index.select(F.col("id").alias("line_id")).distinct()
+    together = stored(buckets.join(shared, "bucket"), "line-buckets")
+    ids = together.select(F.col("id").alias("line_id")).distinct()
     texts = stored(_only(lines, ids).select("line_id", "line").dropDuplicates(["line_id"]), "lines")
-    return connect(index, lambda pairs: _similar(pairs, texts), lambda a, b: F.lit(True))
+    index = stored(together.join(_sketches(texts), "id"), "sketched-lines")
+    return connect(index, lambda pairs: _similar(pairs, texts), _may_resemble)
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,9 +125,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     lines = lines_of(docs.where(F.col(doc_id).isNotNull()), doc_id, text)
     signed = stored(signatures(lines))
-    groups = components(similar_lines(lines, signed)).withColumnRenamed("id", "line_id")
-    known = signed.select("line_id", "times", "first_doc").join(groups, "line_id", "left")
-    known = stored(known.where("times > 1 OR component IS NOT NULL").withColumn("group", F.coalesce("component", "line_id")))
+    groups = similar_lines(lines, signed)
+    joined = stored(groups.join(groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "group"))
+    known = signed.select("line_id", "times", "first_doc").join(joined.withColumnRenamed("id", "line_id"), "line_id", "left")
+    known = stored(known.where("times > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "line_id")))
     keepers = known.groupBy("group").agg(F.min(F.struct("first_doc", "line_id")).alias("keep"))
     verdicts = known.join(keepers, "group").select(
         "line_id", F.when(F.col("keep.line_id") == F.col("line_id"), F.col("first_doc")).alias("stays_in")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mobiflux.llm.common import column_bytes, map_batches
-from mobiflux.llm.components import Side, connect, grouped
+from mobiflux.llm.components import Side, connect
 from mobiflux.session import stored
 
 WORDS = 5
@@ -139,8 +139,8 @@ def _least_common(n_a: Column, n_b: Column) -> Column:
     return F.ceil((n_a + n_b) * PERCENT / (100 + PERCENT))
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Enough links between sets to connect all that are reachable from each other."""
+def _groups(sets: DataFrame) -> DataFrame:
+    """(id, group) of the sets; a group holds all that are reachable from each other over links."""
 
     def lengths(a: Side, b: Side) -> Column:
         return F.least(a("n"), b("n")) * 100 >= F.greatest(a("n"), b("n")) * PERCENT
@@ -185,8 +185,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     kept = rows.join(partners, rows["doc_id"] == partners["id"], "left_semi")
     sets = map_batches(kept, run, f"id {dict(rows.dtypes)['doc_id']}, n long, grams array<long>, bins array<int>")
-    links = _links(stored(sets.dropDuplicates(["id"]), "partner-sets"))
-    groups = grouped(classes.select("fingerprint", "id"), links).select("fingerprint", F.col("group").alias("component_id"))
+    groups = _groups(stored(sets.dropDuplicates(["id"]), "partner-sets"))
+    groups = classes.join(groups, "id", "left").select("fingerprint", F.coalesce("group", "id").alias("component_id"))
     return facts.join(groups, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
