@@ -47,12 +47,14 @@ def connect(
     verify: Callable[[DataFrame], DataFrame],
     fits: Callable[[Side, Side], Column],
     may_link: Callable[[Side, Side], Column] | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """(id, group) for all ids: the smallest id that verified pairs within buckets connect each with.
 
     ``index`` has a row (bucket, id, ...) per membership; ``verify`` keeps the
     pairs (a, b) that really link; ``fits`` and ``may_link`` rule out pairs by the
-    index's further columns, the latter only where every shared bucket is looked at.
+    index's further columns, the latter only where every shared bucket is looked at;
+    it can also use the columns of ``details`` (id, ...), too wide for the index.
 
     First each member meets one other of its buckets, another one each time, for as
     long as that finds many links: large groups of copies collapse in a few rounds.
@@ -78,7 +80,8 @@ def connect(
             break
     members = index.join(groups, "id")
     split = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    members = stored(members.join(split.select("bucket"), "bucket"), "members")
+    members = members.join(split.select("bucket"), "bucket")
+    members = stored(members.join(details, "id") if details else members, "members")
     a, b = members.alias("a"), members.alias("b")
     left, right = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     apart = (left("bucket") == right("bucket")) & (left("id") < right("id")) & (left("group") != right("group"))

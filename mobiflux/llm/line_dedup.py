@@ -9,6 +9,8 @@ stays: the first document's. Everything is DataFrame functions.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ SHINGLE = 10  # characters
 MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase, and stay
 SIMILARITY = 0.8
 BANDS, ROWS = 7, 4  # at the threshold, 97 of 100 pairs share a bucket; 99.8 at a similarity of 0.9
-PARITIES = 4  # 64-bit words of a line's sketch
+FINE, COARSE = 16, 4  # 64-bit words of a line's long and short sketch
 FILTER_WORDS = 1 << 17  # 64-bit words of the line filter, 2 MB when broadcast
 
 _numbers = random.Random(0)
@@ -73,26 +75,32 @@ def _shingles(line: str) -> Column:
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """(id, n, p0 to p3): number of shingles, and for 256 ranges of their hashes whether each holds an odd number.
+    """(id, n, fine0, ...): number of shingles, and for ranges of their hashes whether each holds an odd number.
 
     Two lines differ in at least as many shingles as in such bits.
     """
+    each = texts.select(F.col("line_id").alias("id"), F.explode(_shingles("line")).alias("g"))
+    word = F.shiftright("g", 6).bitwiseAND(F.lit(FINE - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("g").bitwiseAND(F.lit(63)).cast("int"))
+    bits = each.select("id", word.alias("word"), bit.alias("bit"))
+    odd = [F.coalesce(F.bit_xor(F.when(F.col("word") == k, F.col("bit"))), F.lit(0)).alias(f"fine{k}") for k in range(FINE)]
+    return bits.groupBy("id").agg(F.count("*").alias("n"), *odd)
 
-    def parity(word: int) -> Column:
-        bit = lambda g: F.call_function("shiftleft", F.lit(1).cast("long"), g.bitwiseAND(F.lit(63)).cast("int"))
-        own = lambda g: F.shiftright(g, 6).bitwiseAND(F.lit(PARITIES - 1)) == word
-        return F.aggregate("x", F.lit(0).cast("long"), lambda bits, g: F.when(own(g), bits.bitwiseXOR(bit(g))).otherwise(bits))
 
-    # passing through a generator, the shingles are hashed once and not once per word
-    hashed = texts.select(F.col("line_id").alias("id"), F.explode(F.array(_shingles("line"))).alias("x"))
-    return hashed.select("id", F.size("x").alias("n"), *(parity(k).alias(f"p{k}") for k in range(PARITIES)))
+def _coarse(k: int) -> Column:
+    """Word ``k`` of the short sketch: several words of the fine one folded together."""
+    return reduce(Column.bitwiseXOR, (F.col(f"fine{j}") for j in range(k, FINE, COARSE))).alias(f"coarse{k}")
 
 
-def _may_resemble(a: Side, b: Side) -> Column:
+def _may_resemble(kind: str, words: int) -> Callable[[Side, Side], Column]:
     """Whether two lines' sketches allow the wanted similarity; never false for lines that have it."""
-    apart = sum((F.bit_count(a(f"p{k}").bitwiseXOR(b(f"p{k}"))) for k in range(PARITIES)), F.lit(0))
-    allowed = (a("n") + b("n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 0.001
-    return (F.abs(a("n") - b("n")) <= allowed) & (apart <= allowed)
+
+    def test(a: Side, b: Side) -> Column:
+        apart = reduce(Column.__add__, (F.bit_count(a(f"{kind}{k}").bitwiseXOR(b(f"{kind}{k}"))) for k in range(words)))
+        allowed = (a("n") + b("n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 0.001
+        return (F.abs(a("n") - b("n")) <= allowed) & (apart <= allowed)
+
+    return test
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -111,8 +119,10 @@ def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     together = stored(buckets.join(shared, "bucket"), "line-buckets")
     ids = together.select(F.col("id").alias("line_id")).distinct()
     texts = stored(_only(lines, ids).select("line_id", "line").dropDuplicates(["line_id"]), "lines")
-    index = stored(together.join(_sketches(texts), "id"), "sketched-lines")
-    return connect(index, lambda pairs: _similar(pairs, texts), _may_resemble)
+    sketches = stored(_sketches(texts), "sketches")
+    index = stored(together.join(sketches.select("id", "n", *map(_coarse, range(COARSE))), "id"), "sketched-lines")
+    likely, sure = _may_resemble("coarse", COARSE), _may_resemble("fine", FINE)
+    return connect(index, lambda pairs: _similar(pairs, texts), likely, sure, sketches.drop("n"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
