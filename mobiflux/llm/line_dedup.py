@@ -21,6 +21,7 @@ from mobiflux.session import stored
 SHINGLE = 10  # characters
 MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase, and stay
 SIMILARITY = 0.8
+STRIDE = 4  # shingles hashed per row; one aggregation step then takes in all of them
 BANDS, ROWS = 7, 4  # at the threshold, 97 of 100 pairs share a bucket; 99.8 at a similarity of 0.9
 FINE, COARSE = 16, 4  # 64-bit words of a line's long and short sketch
 FILTER_WORDS = 1 << 17  # 64-bit words of the line filter, 2 MB when broadcast
@@ -44,12 +45,13 @@ def signatures(lines: DataFrame) -> DataFrame:
     encoded = F.struct("doc_id", "line_id", F.encode("line", "UTF-32").alias("chars"))
     chars = lines.select(F.inline(F.array(encoded)))
     last = (F.octet_length("chars") / 4).cast("int") - SHINGLE
-    each = chars.select("doc_id", "line_id", "chars", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    hashed = each.select(
-        "doc_id", "line_id", (F.col("at") == 0).cast("int").alias("start"),
-        F.xxhash64(F.substring("chars", F.col("at") * 4 + 1, F.lit(4 * SHINGLE))).alias("h"),
-    )
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(flip))).alias(f"s{k}") for k, flip in enumerate(_FLIPS)]
+    each = chars.select("*", last.alias("last"), F.explode(F.sequence(F.lit(0), last, F.lit(STRIDE))).alias("at"))
+    # the last row of a line may repeat its last shingle, which changes no minimum
+    place = lambda k: F.least(F.col("at") + k, F.col("last")) * 4 + 1
+    near = [F.xxhash64(F.substring("chars", place(k), F.lit(4 * SHINGLE))).alias(f"h{k}") for k in range(STRIDE)]
+    hashed = each.select("doc_id", "line_id", (F.col("at") == 0).cast("int").alias("start"), *near)
+    flipped = lambda flip: F.least(*(F.col(f"h{k}").bitwiseXOR(F.lit(flip)) for k in range(STRIDE)))
+    least = [F.min(flipped(flip)).alias(f"s{k}") for k, flip in enumerate(_FLIPS)]
     return hashed.groupBy("line_id").agg(F.sum("start").alias("times"), F.min("doc_id").alias("first_doc"), *least)
 
 
