@@ -1,9 +1,9 @@
 """Dimension tables: one location per region id or map tile, from its first line.
 
 "First" is a total order over lines: source path, then member (a loose file's
-NULL member first), then row number. Each key takes all its attributes from the
-single first line via ``min_by`` over a struct, which is a partial-combine
-aggregate: every task keeps only its own first line per key before the shuffle.
+NULL member first), then row number. Each key takes all its attributes from its
+single first line. Lines are first combined by hashing to one row per key, file
+and attribute values; only that much smaller result is compared in file order.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ def line_order():
 
 def first_per_key(lines: DataFrame, key: str, attrs: dict[str, str]) -> DataFrame:
     """For each ``key`` the raw ``attrs`` of its first line (output name -> raw field)."""
+    seen = lines.groupBy(key, "source_path", "source_member", *attrs.values()).agg(F.min("row_no").alias("row_no"))
     picked = F.min_by(F.struct(*[F.col(src).alias(out) for out, src in attrs.items()]), line_order())
-    return lines.groupBy(key).agg(picked.alias("_first")).select(key, *[f"_first.{out}" for out in attrs])
+    return seen.groupBy(key).agg(picked.alias("_first")).select(key, *[f"_first.{out}" for out in attrs])
 
 
 def ref_adm(colocation_lines: DataFrame, country: str = "IT", root: str | None = DEFAULT_ROOT) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from mobiflux.datasets import HEALTH_FOLDER, MOVEMENT_ADM, POPULATION_ADM, folder_path
 from mobiflux.operators import cleaning, crosswalk, rollups, transitions
+from mobiflux.operators.dimensions import first_per_key
 from mobiflux.operators.health import clean_health_series
 from tests.conftest import as_bag
 
@@ -266,3 +267,20 @@ def test_rounding_is_half_to_even(spark):
 
     got = {r["k"]: r["s"] for r in df.groupBy("k").agg(rounded_sum("v").alias("s")).collect()}
     assert got == {"k": 2, "j": 2, "m": -2}
+
+
+def test_first_line_of_a_key_is_chosen_in_file_order(spark):
+    lines = spark.createDataFrame(
+        [
+            ("t1", "b.csv", None, 1, "9"),
+            ("t1", "a.zip", "x.csv", 1, "8"),
+            ("t1", "a.zip", None, 7, "3"),  # a loose file comes before members of the same path
+            ("t1", "a.zip", None, 12, "2"),
+            ("t1", "a.zip", None, 30, "3"),
+            ("t2", "b.zip", "m2.csv", 1, "1"),
+            ("t2", "b.zip", "m1.csv", 5, None),
+        ],
+        "tile string, source_path string, source_member string, row_no long, lat string",
+    )
+    found = first_per_key(lines, "tile", {"latitude": "lat"}).collect()
+    assert {r["tile"]: r["latitude"] for r in found} == {"t1": "3", "t2": None}

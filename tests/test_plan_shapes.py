@@ -3,7 +3,10 @@ broadcast, aggregations combine map-side, and windows share exchanges."""
 
 from __future__ import annotations
 
+from mobiflux.datasets import COLOCATION, POPULATION_TILE
+from mobiflux.operators import dimensions
 from mobiflux.plans import jobs
+from mobiflux.sources.tables import RawTables
 
 
 def _plan(df) -> str:
@@ -50,3 +53,13 @@ def test_every_window_is_partitioned(spark, sf_small):
             if line.startswith("Arguments:") and "windowspecdefinition" in line:
                 assert "windowspecdefinition(" in line and "specifiedwindowframe" in line
                 assert "windowspecdefinition(specifiedwindowframe" not in line, job.__name__
+
+
+def test_dimensions_combine_raw_lines_by_hashing(spark, sf_small):
+    source = RawTables(spark, str(sf_small))
+    for found in (dimensions.ref_adm(source.lines(COLOCATION)), dimensions.ref_tile(source.lines(POPULATION_TILE))):
+        steps = [line.strip(" +-:*()0123456789") for line in _plan(found).splitlines()]
+        scan = next(i for i, s in enumerate(steps) if s.startswith("FileScan"))
+        first_shuffle = max(i for i, s in enumerate(steps[:scan]) if s.startswith("Exchange"))
+        assert any(s.startswith("HashAggregate") for s in steps[first_shuffle:scan])
+        assert not any(s.startswith("Sort") for s in steps[first_shuffle:scan])
