@@ -145,8 +145,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     verdicts = known.join(keepers, "group").select(
         "line_id", F.when(F.col("keep.line_id") == F.col("line_id"), F.col("first_doc")).alias("stays_in")
     )
-    places = _only(lines.select("doc_id", "place", "line_id"), verdicts).join(verdicts, "line_id")
-    own = places.groupBy("doc_id", "line_id", "stays_in").agg(F.sort_array(F.collect_list("place")).alias("at"))
+    places = _only(lines.select("doc_id", "place", "line_id"), verdicts)
+    # grouped before the join, so that the join of a very common line can be split
+    own = places.groupBy("doc_id", "line_id").agg(F.sort_array(F.collect_list("place")).alias("at")).join(verdicts, "line_id")
     stays = F.coalesce(F.col("stays_in") == F.col("doc_id"), F.lit(False))
     gone = own.select("doc_id", F.when(stays, F.slice("at", 2, F.size("at"))).otherwise(F.col("at")).alias("at"))
     return gone.where(F.size("at") > 0).groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("at"))).alias("removed"))
