@@ -1,10 +1,12 @@
 """Quality rules judged per document and per host.
 
 A document fails outright when it is very short or mostly repeats itself. The
-softer rules (symbols, word length, repeated lines) misfire on single documents,
-so they only count where the document's host fails them often: each host's
-failure rate is shrunk towards the rate of all hosts with a beta prior fitted to
-the hosts themselves, so hosts with few documents are not judged on them alone.
+softer rules (symbols, word length, repeated lines) misfire on documents near
+their limits, so the document's host decides how strictly they are applied: on a
+host that never fails only documents far beyond a limit go, on one that fails
+often everything beyond it. Each host's failure rate is shrunk towards the rate
+of all hosts with a beta prior fitted to the hosts themselves, so hosts with few
+documents are not judged on them alone.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ MAX_REPEATED_WORDS = 0.5  # share of words in repeated three-word windows
 MAX_SYMBOLS = 0.1  # symbols per word
 WORD_LENGTHS = (3.0, 10.0)  # mean characters per word
 MAX_REPEATED_LINES = 0.3  # share of lines equal to an earlier one
-MAX_HOST_FAILURES = 0.5  # shrunk failure rate above which a host is rejected
+MAX_HOST_FAILURES = 0.5  # shrunk failure rate from which a host gets no leeway
+MOST_LEEWAY = 2.0  # times a soft limit that a document of a host without failures may reach
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_STARTS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
@@ -78,18 +81,20 @@ def base_failure() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_WORDS * F.col("n_words"))
 
 
-def soft_failure() -> Column:
+def soft_failure(leeway: Column | None = None) -> Column:
+    """Whether a document exceeds a soft limit, or ``leeway`` times that limit."""
     low, high = WORD_LENGTHS
+    times = F.lit(1.0) if leeway is None else leeway
     return (
-        (F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
-        | (F.col("word_chars") < low * F.col("n_words"))
-        | (F.col("word_chars") > high * F.col("n_words"))
-        | (F.col("n_dup_lines") > MAX_REPEATED_LINES * F.col("n_lines"))
+        (F.col("n_symbols") > times * MAX_SYMBOLS * F.col("n_words"))
+        | (times * F.col("word_chars") < low * F.col("n_words"))
+        | (F.col("word_chars") > times * high * F.col("n_words"))
+        | (F.col("n_dup_lines") > times * MAX_REPEATED_LINES * F.col("n_lines"))
     )
 
 
 def host_verdicts(judged: DataFrame) -> DataFrame:
-    """(host, n_docs, failure_rate, shrunk_rate, host_rejected) from rows with host, base_failed, soft_failed.
+    """(host, n_docs, failure_rate, shrunk_rate, leeway) from rows with host, base_failed, soft_failed.
 
     The beta prior is fitted by moments: the variance of the hosts' rates less
     what sampling alone explains. Hosts that differ by no more than chance all
@@ -109,19 +114,20 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
         shrunk = (F.col("n_failed") + F.lit(strength * mean)) / (F.col("n_docs") + F.lit(strength))
     else:
         shrunk = F.lit(mean)
+    trust = F.greatest(1 - F.col("shrunk_rate") / MAX_HOST_FAILURES, F.lit(0.0))
     return hosts.select("host", "n_docs", "failure_rate", shrunk.alias("shrunk_rate")).withColumn(
-        "host_rejected", F.col("shrunk_rate") > MAX_HOST_FAILURES
+        "leeway", 1 + (MOST_LEEWAY - 1) * trust
     )
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
     """Counts, rule failures, the host's rate and ``kept`` for every document row.
 
-    Rejected are documents that fail a base rule, and documents that fail a soft
-    rule on a rejected host. NULL hosts form one host; a NULL or empty text has
+    Rejected are documents that fail a base rule, and documents that exceed a soft
+    limit by more than their host's leeway. NULL hosts form one host; a NULL or empty text has
     no words and fails; repeated rows are judged alike.
     """
     facts = document_facts(docs, doc_id, host, text)
     judged = stored(facts.withColumns({"base_failed": base_failure(), "soft_failed": soft_failure()}))
     found = salted_join(judged, host_verdicts(judged), "host", F.col("doc_id"))
-    return found.withColumn("kept", ~F.col("base_failed") & ~(F.col("soft_failed") & F.col("host_rejected")))
+    return found.withColumn("kept", ~F.col("base_failed") & ~soft_failure(F.col("leeway")))

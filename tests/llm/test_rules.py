@@ -49,7 +49,20 @@ def test_hosts_decide_on_soft_failures(spark):
     rows += [(k, f"good{k % 5}", sentence(rng, 80) if k % 50 else noisy()) for k in range(100, 600)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")
     kept = {r["doc_id"] for r in quality.judge_documents(df).where("kept").collect()}
-    assert kept == {k for k, host, _ in rows if host != "bad" or k % 10 == 0}
+    assert kept == {k for k, host, _ in rows if (k % 10 == 0 if host == "bad" else k % 50)}
+
+
+def test_clear_junk_goes_on_every_host(spark):
+    rng = random.Random(2)
+
+    def text(n_symbols):  # made up: 100 words, some with a symbol
+        return " ".join(w + "#" * (k < n_symbols) for k, w in enumerate(sentence(rng, 100).split()))
+
+    rows = [(k, f"h{k % 10}", text({0: 90, 1: 12}.get(k // 10 % 7, 0))) for k in range(700)]
+    rows += [(k, "bad", text(12 if k % 10 else 0)) for k in range(700, 800)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = {r["doc_id"] for r in quality.judge_documents(df).where("kept").collect()}
+    assert kept == {k for k, host, _ in rows if (k % 10 == 0 if host == "bad" else k // 10 % 7)}
 
 
 def test_shards_are_near_equal_and_gapless(spark, docs, rows, no_docs):
