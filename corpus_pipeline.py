@@ -22,6 +22,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a stored unique key ``_row``; ids may repeat or be missing."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Documents with another text, and the character count that goes with it."""
     changed = docs.withColumn("text", text)
@@ -35,8 +40,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that an earlier document has; documents left without a line go."""
-    repeats = line_dedup.repeated_lines(docs).withColumnRenamed("removed", "_removed")
-    found = docs.join(repeats, "doc_id", "left")
+    keyed = _keyed(docs)
+    repeats = line_dedup.repeated_lines(keyed, row="_row").withColumnRenamed("removed", "_removed")
+    found = keyed.join(repeats, "_row", "left")
     kept = _with_text(found, line_dedup.without_lines("text", "_removed"))
     emptied = F.col("_removed").isNotNull() & (F.trim("text") == "")
     return kept.where(~emptied).select(docs.columns)

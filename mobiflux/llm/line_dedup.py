@@ -30,9 +30,10 @@ _numbers = random.Random(0)
 _FLIPS = [_numbers.getrandbits(64) - (1 << 63) for _ in range(BANDS * ROWS)]
 
 
-def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, place, line, line_id) of every line long enough to compare."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("place", "line"))
+def lines_of(docs: DataFrame, doc_id: str, text: str, version: Column | None = None) -> DataFrame:
+    """(doc_id, place, line, line_id) of every line long enough to compare, and the row's ``version`` if given."""
+    keys = [F.col(doc_id).alias("doc_id")] + ([] if version is None else [version.alias("version")])
+    rows = docs.select(*keys, F.posexplode(F.split(F.col(text), "\n", -1)).alias("place", "line"))
     return rows.where(F.char_length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
@@ -127,30 +128,34 @@ def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     return connect(index, lambda pairs: _similar(pairs, texts), likely, sure, sketches.drop("n"))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """(doc_id, removed): places, from 0, of the lines of a document that repeat another one's or its own.
 
     Of each group of equal or similar lines, the first occurrence in the document
     with the smallest id stays. Documents without such lines have no row. NULL
-    and empty texts have no lines; rows that repeat an id count as one document,
-    and rows without an id are left alone.
+    and empty texts have no lines. Equal rows count as one document, rows that
+    share only their id are documents of their own, and rows without an id are
+    left alone. Given a column ``row`` of unique keys, every row is a document,
+    and the result has that key in place of the id.
     """
-    lines = lines_of(docs.where(F.col(doc_id).isNotNull()), doc_id, text)
+    docs = docs if row else docs.where(F.col(doc_id).isNotNull())
+    lines = lines_of(docs, doc_id, text)
     signed = stored(signatures(lines))
     groups = similar_lines(lines, signed)
     joined = stored(groups.join(groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "group"))
     known = signed.select("line_id", "times", "first_doc").join(joined.withColumnRenamed("id", "line_id"), "line_id", "left")
     known = stored(known.where("times > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "line_id")))
     keepers = known.groupBy("group").agg(F.min(F.struct("first_doc", "line_id")).alias("keep"))
-    verdicts = known.join(keepers, "group").select(
-        "line_id", F.when(F.col("keep.line_id") == F.col("line_id"), F.col("first_doc")).alias("stays_in")
-    )
-    places = _only(lines.select("doc_id", "place", "line_id"), verdicts)
+    verdicts = known.join(keepers, "group").select("line_id", "first_doc", (F.col("keep.line_id") == F.col("line_id")).alias("stays"))
+    version = F.col(row) if row else F.xxhash64(text)
+    places = _only(lines_of(docs, doc_id, text, version).select("doc_id", "version", "place", "line_id"), verdicts)
     # grouped before the join, so that the join of a very common line can be split
-    own = places.groupBy("doc_id", "line_id").agg(F.sort_array(F.collect_list("place")).alias("at")).join(verdicts, "line_id")
-    stays = F.coalesce(F.col("stays_in") == F.col("doc_id"), F.lit(False))
-    gone = own.select("doc_id", F.when(stays, F.slice("at", 2, F.size("at"))).otherwise(F.col("at")).alias("at"))
-    return gone.where(F.size("at") > 0).groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("at"))).alias("removed"))
+    at = F.sort_array(F.collect_set(F.struct("version", "place"))).alias("at")
+    own = places.groupBy("doc_id", "line_id").agg(at).join(verdicts, "line_id")
+    stays = F.col("stays") & F.col("first_doc").eqNullSafe(F.col("doc_id"))
+    gone = own.select("doc_id", F.explode(F.when(stays, F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))).alias("at"))
+    found = gone.groupBy("doc_id", "at.version").agg(F.sort_array(F.collect_list("at.place")).alias("removed"))
+    return found.select(F.col("version").alias(row) if row else "doc_id", "removed")
 
 
 def without_lines(text: str, removed: str) -> Column:

@@ -83,6 +83,17 @@ def test_repeated_lines(spark, docs, no_docs):
     assert line_dedup.repeated_lines(docs).count() > 0
 
 
+def test_repeated_rows_keep_one_copy_of_their_lines(spark):
+    rng = random.Random(3)
+    a, b, c = (sentence(rng, 30) for _ in range(3))
+    rows = [(1, f"{a}\n{b}"), (1, f"{a}\n{b}"), (2, c), (2, f"{b}\n{sentence(rng, 30)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(df).collect()] == [(2, [0])]
+    keyed = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "doc_id long, text string, key long")
+    got = {r["key"]: r["removed"] for r in line_dedup.repeated_lines(keyed, row="key").collect()}
+    assert got == {1: [0, 1], 3: [0]}
+
+
 def plain_hits(text, items, window=13):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline as pipeline
 
-from tests.llm.conftest import SCHEMA
+from tests.llm.conftest import SCHEMA, sentence
 
 
 def test_stages(spark, docs, no_docs, scratch):
@@ -20,3 +22,11 @@ def test_stages(spark, docs, no_docs, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/none/documents.parquet")
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/none/benchmark.parquet")
     assert pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
+def test_one_copy_of_a_repeated_row_keeps_its_lines(spark, scratch):
+    rng = random.Random(6)
+    a, b = ("\n".join(sentence(rng, 20) for _ in range(3)) for _ in range(2))
+    rows = [(k, t, "aa", "h", len(t)) for k, t in [(1, a), (1, a), (2, b), (None, b), (None, b)]]
+    found = pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA), scratch).collect()
+    assert sorted(r["text"] for r in found) == sorted([a, b])
