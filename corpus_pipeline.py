@@ -44,7 +44,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     repeats = line_dedup.repeated_lines(keyed, row="_row").withColumnRenamed("removed", "_removed")
     found = keyed.join(repeats, "_row", "left")
     kept = _with_text(found, line_dedup.without_lines("text", "_removed"))
-    emptied = F.col("_removed").isNotNull() & (F.trim("text") == "")
+    emptied = F.col("_removed").isNotNull() & ~F.col("text").rlike(r"\S")
     return kept.where(~emptied).select(docs.columns)
 
 

@@ -3,7 +3,9 @@
 Lines are compared by their character shingles: a MinHash signature per distinct
 line, bands of it as buckets, exact Jaccard verification of the lines in a
 bucket, and connected components of what was verified. One line of a component
-stays: the first document's. Everything is DataFrame functions.
+stays: the first document's. Shorter lines go where they are exact repeats next
+to a removed line, so that a copied passage goes whole. Everything is DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from mobiflux.llm.components import Side, connect
 from mobiflux.session import stored
 
 SHINGLE = 10  # characters
-MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase, and stay
+MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase by themselves
 SIMILARITY = 0.8
 STRIDE = 4  # shingles hashed per row; one aggregation step then takes in all of them
 BANDS, ROWS = 7, 4  # at the threshold, 97 of 100 pairs share a bucket; 99.8 at a similarity of 0.9
@@ -30,13 +32,21 @@ _numbers = random.Random(0)
 _FLIPS = [_numbers.getrandbits(64) - (1 << 63) for _ in range(BANDS * ROWS)]
 
 
-def lines_of(docs: DataFrame, doc_id: str, text: str, version: Column | None = None) -> DataFrame:
-    """(doc_id, place, line, line_id) of every line long enough to compare, and the row's ``version`` if given."""
-    keys = [F.col(doc_id).alias("doc_id")] + ([] if version is None else [version.alias("version")])
-    rows = docs.select(*keys, F.posexplode(F.split(F.col(text), "\n", -1)).alias("place", "line"))
+def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, place, line, line_id) of every line long enough to compare."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("place", "line"))
     return rows.where(F.char_length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
+def places_of(docs: DataFrame, doc_id: str, text: str, version: Column) -> DataFrame:
+    """(doc_id, version, nth, place, long, line_id) of every line that isn't blank; ``nth`` counts only those."""
+    lines = F.transform(F.split(F.col(text), "\n", -1), lambda x, k: F.struct(k.alias("place"), x.alias("line")))
+    filled = F.filter(lines, lambda x: x["line"].rlike(r"\S"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), version.alias("version"), F.posexplode(filled).alias("nth", "x"))
+    long = (F.char_length("x.line") >= MIN_CHARS).alias("long")
+    return rows.select("doc_id", "version", "nth", "x.place", long, F.xxhash64("x.line").alias("line_id"))
+
+
 def signatures(lines: DataFrame) -> DataFrame:
     """Per distinct line: how often and where it first occurs, and its smallest shingle hashes.
 
@@ -132,7 +142,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """(doc_id, removed): places, from 0, of the lines of a document that repeat another one's or its own.
 
     Of each group of equal or similar lines, the first occurrence in the document
-    with the smallest id stays. Documents without such lines have no row. NULL
+    with the smallest id stays. Short lines that an earlier place has go only
+    together with a longer line beside them, blank lines aside. Documents without such lines have no row. NULL
     and empty texts have no lines. Equal rows count as one document, rows that
     share only their id are documents of their own, and rows without an id are
     left alone. Given a column ``row`` of unique keys, every row is a document,
@@ -147,14 +158,22 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = stored(known.where("times > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "line_id")))
     keepers = known.groupBy("group").agg(F.min(F.struct("first_doc", "line_id")).alias("keep"))
     verdicts = known.join(keepers, "group").select("line_id", "first_doc", (F.col("keep.line_id") == F.col("line_id")).alias("stays"))
-    version = F.col(row) if row else F.xxhash64(text)
-    places = _only(lines_of(docs, doc_id, text, version).select("doc_id", "version", "place", "line_id"), verdicts)
+    every = places_of(docs, doc_id, text, F.col(row) if row else F.xxhash64(text))
+    short = every.where("NOT long").groupBy("line_id").agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc"))
+    verdicts = stored(verdicts.unionByName(short.where("times > 1").select("line_id", "first_doc", F.lit(True).alias("stays"))))
+    places = _only(every, verdicts)
     # grouped before the join, so that the join of a very common line can be split
-    at = F.sort_array(F.collect_set(F.struct("version", "place"))).alias("at")
-    own = places.groupBy("doc_id", "line_id").agg(at).join(verdicts, "line_id")
+    at = F.sort_array(F.collect_set(F.struct("version", "nth", "place"))).alias("at")
+    own = places.groupBy("doc_id", "line_id", "long").agg(at).join(verdicts, "line_id")
     stays = F.col("stays") & F.col("first_doc").eqNullSafe(F.col("doc_id"))
-    gone = own.select("doc_id", F.explode(F.when(stays, F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))).alias("at"))
-    found = gone.groupBy("doc_id", "at.version").agg(F.sort_array(F.collect_list("at.place")).alias("removed"))
+    again = F.when(stays, F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))
+    gone = own.select("doc_id", "long", F.explode(again).alias("at")).select("doc_id", "at.*", "long")
+    runs = gone.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("nth", "place", "long"))).alias("lines"))
+    # in a run of neighbours, the count less the index stays the same
+    runs = runs.select("doc_id", "version", F.posexplode("lines").alias("k", "x")).withColumn("run", F.col("x.nth") - F.col("k"))
+    runs = runs.groupBy("doc_id", "version", "run").agg(F.collect_list("x.place").alias("at"), F.bool_or("x.long").alias("long"))
+    removed = F.sort_array(F.flatten(F.collect_list("at"))).alias("removed")
+    found = runs.where("long").groupBy("doc_id", "version").agg(removed)
     return found.select(F.col("version").alias(row) if row else "doc_id", "removed")
 
 

@@ -94,6 +94,16 @@ def test_repeated_rows_keep_one_copy_of_their_lines(spark):
     assert got == {1: [0, 1], 3: [0]}
 
 
+def test_copied_passages_go_with_their_short_lines(spark):
+    rng = random.Random(4)
+    a, b, c, d = (sentence(rng, 30) for _ in range(4))
+    rows = [(1, f"Title\n\n{a}\nNote\nEnd\n{b}"), (2, f"Title\n\n{a}\nNote\nEnd\n{b}")]
+    rows += [(3, f"Note\n{c}\nEnd\n{a}\nNew\nTitle"), (4, f"{d}\nNote")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(df).collect()}
+    assert got == {2: [0, 2, 3, 4, 5], 3: [2, 3]}
+
+
 def plain_hits(text, items, window=13):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()

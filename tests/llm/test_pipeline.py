@@ -26,7 +26,7 @@ def test_stages(spark, docs, no_docs, scratch):
 
 def test_one_copy_of_a_repeated_row_keeps_its_lines(spark, scratch):
     rng = random.Random(6)
-    a, b = ("\n".join(sentence(rng, 20) for _ in range(3)) for _ in range(2))
+    a, b = ("\n\n".join(["Title", *(sentence(rng, 20) for _ in range(3))]) for _ in range(2))
     rows = [(k, t, "aa", "h", len(t)) for k, t in [(1, a), (1, a), (2, b), (None, b), (None, b)]]
     found = pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA), scratch).collect()
     assert sorted(r["text"] for r in found) == sorted([a, b])
