@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -146,3 +147,16 @@ def test_license_lines(spark, docs, no_docs):
     near = "This work was licensed under the GNU General Public License, version 3."
     got = licenses.license_lines(spark.createDataFrame([(1, near)], "doc_id long, text string"), licenses.notices(spark)).first()
     assert got["license"] == "GPL-3.0-only" and abs(got["dice"] - dice(near, licenses.NOTICES[10][1])) < 1e-9
+
+
+def test_license_texts_and_wrapped_notices(spark):
+    texts = dict(licenses.TEXTS)
+    wrapped = lambda t: "\n".join(f"# {x}" for x in textwrap.wrap(t, 70))
+    bsd = licenses.NOTICES[2][1]
+    rows = [(k, f"Some words\n\n{wrapped(t)}\n\nmore words") for k, t in enumerate(texts.values())]
+    rows += [(100, f"x = 1\n{wrapped(bsd)}"), (101, f"We say here at length that {bsd} And then we go on about other things.")]
+    rows += [(102, "Released under the MIT License.\n" * 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["line_no"], r["license"]) for r in licenses.license_lines(df, licenses.notices(spark)).collect()}
+    want = {(k, 2, name) for k, name in enumerate(texts)} | {(100, 1, "BSD-3-Clause"), (101, 0, "BSD-3-Clause")}
+    assert found == want | {(102, k, "MIT") for k in range(3)}
