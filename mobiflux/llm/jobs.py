@@ -1,15 +1,30 @@
 """The text operators applied to a folder's ``documents`` (and ``benchmark``) tables.
 
 Each job runs over the whole table with production settings and returns one row
-per document, per piece or per finding, with checksums in place of long texts.
+per document, per piece or per finding, with checksums in place of long texts. The
+last three take their rows as a DataFrame.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflux.llm import decontamination, language, licenses, line_dedup, ngram_join, packing, piece_counts, quality, slots, token_files
+from mobiflux.llm import (
+    chat_format,
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    ngram_join,
+    packing,
+    periodic_runs,
+    piece_counts,
+    prefix_trie,
+    quality,
+    slots,
+    token_files,
+)
 from mobiflux.llm.common import read_table, tokenizer_path
 from mobiflux.session import scratch_path, stored
 
@@ -106,3 +121,61 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     manifest = token_files.write_documents(docs, files, tokenizer_path(BYTE_BPE), end_id=2)
     found = token_files.read_documents(manifest, files, dict(docs.dtypes)["doc_id"])
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Nodes of the conversations' prefix trie, with a checksum of the conversations that end at each."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    found = trie.nodes.join(prefix_trie.digest_ends(trie.ends), "node", "left")
+    return found.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """How many runs of a repeated phrase each document has, its most repeated one, and checksums of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+
+    def closer(best: Column, run: Column) -> Column:
+        ahead = run["length"] * best["period"] - best["length"] * run["period"]
+        return F.when(best.isNull() | (ahead > 0), run).otherwise(best)
+
+    # runs are sorted by start and period, so the first of equally repeated ones stays
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    best = found.withColumn("best", F.aggregate("runs", none, closer))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(F.expr("1000 * best.length div best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations say when read back: number of turns, checksums of all turns and of the learned text."""
+    found = chat_format.format_conversations(turns)
+    read = found.select(
+        "conv_id",
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        chat_format.parse(F.col("formatted")).alias("turns"),
+        chat_format.masked_text(F.col("formatted"), F.col("loss")).alias("learned"),
+    )
+    line = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
