@@ -33,13 +33,16 @@ def components(links: DataFrame) -> DataFrame:
 
 Side = Callable[[str], Column]
 
+# One member in so many is met by all others of its buckets, first few and at last everyone.
+SHARES = (16, 1)
+
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Groups (id, group) after joining those that the links (a, b) connect; only group names are followed."""
     name = lambda end: groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}"))
     between = links.join(name("a"), "a").join(name("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     names = components(between).withColumnRenamed("id", "group")
-    return groups.join(names, "group", "left").select("id", F.coalesce("component", "group").alias("group"))
+    return groups.join(names, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
 def connect(
@@ -58,16 +61,22 @@ def connect(
 
     First each member meets one other of its buckets, another one each time, for as
     long as that finds many links: large groups of copies collapse in a few rounds.
-    Then all pairs that are still in different groups and pass the filters are
-    verified, so no link is missed and thousands of copies never form all their pairs.
+    The first to be met is the one in the largest buckets, as the text that others are copies of is
+    closer to each than they are to one another.
+    Then members meet a fixed share of their buckets, and at last all others that are still in another group
+    and pass the filters. So no link is missed, and a text that could link with thousands of copies
+    joins them by a few links instead of all.
     """
-    groups = stored(index.select("id").distinct().withColumn("group", F.col("id")), "groups")
+    crowds = index.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowds = index.select("bucket", "id").join(crowds, "bucket").groupBy("id").agg(F.sum("crowd").alias("crowd"))
+    groups = stored(crowds.withColumn("group", F.col("id")), "groups")
     rest = [c for c in index.columns if c != "bucket"]
     turn, most = 0, 0
     while True:
         turn += 1
         members = index.join(groups, "id")
-        head = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), *rest, "group")
+        first = -F.col("crowd") if turn == 1 else F.xxhash64("id", F.lit(turn))
+        head = F.struct(first.alias("order"), *rest, "group")
         heads = members.groupBy("bucket").agg(F.min(head).alias("head"))
         other = (F.col("head.group") != F.col("group")) & fits(lambda c: F.col(f"head.{c}"), F.col)
         tried = members.join(heads, "bucket").where(other).groupBy(F.col("id").alias("a")).agg(F.min("head").alias("head"))
@@ -78,13 +87,17 @@ def connect(
         most = max(most, n_found)
         if n_found <= most // 10:
             break
-    members = index.join(groups, "id")
-    split = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    members = members.join(split.select("bucket"), "bucket")
-    members = stored(members.join(details, "id") if details else members, "members")
-    a, b = members.alias("a"), members.alias("b")
-    left, right = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
-    apart = (left("bucket") == right("bucket")) & (left("id") < right("id")) & (left("group") != right("group"))
-    pairs = a.join(b, apart & fits(left, right) & (may_link or fits)(left, right))
-    found = stored(verify(pairs.select(left("id").alias("a"), right("id").alias("b")).distinct()), "links")
-    return groups if found.isEmpty() else _merged(groups, found)
+    for share in SHARES:
+        members = index.join(groups, "id")
+        split = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+        members = members.join(split.select("bucket"), "bucket")
+        members = stored(members.join(details, "id") if details else members, "members")
+        a, b = members.alias("a"), members.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).alias("b")
+        left, right = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+        apart = (left("bucket") == right("bucket")) & (left("group") != right("group"))
+        once = left("id") < right("id") if share == 1 else F.lit(True)
+        pairs = a.join(b, apart & once & fits(left, right) & (may_link or fits)(left, right))
+        found = stored(verify(pairs.select(left("id").alias("a"), right("id").alias("b")).distinct()), "links")
+        if not found.isEmpty():
+            groups = stored(_merged(groups, found), "groups")
+    return groups

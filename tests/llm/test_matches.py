@@ -83,6 +83,26 @@ def test_repeated_lines(spark, docs, no_docs):
     assert line_dedup.repeated_lines(docs).count() > 0
 
 
+def test_recall_of_similar_lines(spark):
+    """Lines made up for the test: one in two has a near copy, many of them close to the threshold."""
+    rng = random.Random(11)
+    lines = [sentence(rng, rng.randint(20, 50)) for _ in range(250)]
+    for line in lines[:]:
+        words = line.split(" ")
+        for _ in range(rng.randint(1, 4)):
+            words[rng.randrange(len(words))] = rng.choice(["kade", "un", "lomiven"])
+        lines.append(" ".join(words))
+    df = line_dedup.lines_of(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), "doc_id", "text").cache()
+    found = {r["id"]: r["group"] for r in line_dedup.similar_lines(df, line_dedup.signatures(df)).collect()}
+    name = {r["doc_id"]: r["line_id"] for r in df.collect()}
+    sets = [{x[k : k + line_dedup.SHINGLE] for k in range(len(x) - line_dedup.SHINGLE + 1)} for x in lines]
+    similar = [(a, b) for a in range(500) for b in range(a) if len(sets[a] & sets[b]) >= line_dedup.SIMILARITY * len(sets[a] | sets[b])]
+    together = [found.get(name[a], a) == found.get(name[b], b) for a, b in similar]
+    assert len(similar) > 100 and sum(together) >= 0.95 * len(similar)
+    reached = grouped(range(500), similar)
+    assert all(len({reached[k] for k in range(500) if found.get(name[k]) == g}) == 1 for g in set(found.values()))
+
+
 def test_repeated_rows_keep_one_copy_of_their_lines(spark):
     rng = random.Random(3)
     a, b, c = (sentence(rng, 30) for _ in range(3))
