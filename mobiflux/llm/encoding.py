@@ -71,7 +71,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def in_parts(values: list, sizes: list[int], limit: int = 4_000_000):
+def in_parts(values: list, sizes: list[int], limit: int = 500_000):
     """Slices of ``values`` of about ``limit`` bytes, one value at least, so memory follows the part and not the batch."""
     start, held = 0, 0
     for k, size in enumerate(sizes):

@@ -36,7 +36,7 @@ PERCENT = 75  # Jaccard similarity, in hundredths, from which two sets link
 # Share of a set, besides the plain prefix, that the first filter looks at.
 EXTENSION = 0.15
 BINS = 64  # value ranges compared by the suffix filter
-MAX_WORDS = 1_000_000  # word hashes remembered per Python worker
+MAX_WORDS = 200_000  # word hashes remembered per Python worker
 
 
 class _WordHashes(dict):
