@@ -27,7 +27,7 @@ MIN_CUT = 32
 @dataclass(frozen=True)
 class Limits:
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048  # a lower limit leaves padding where documents are shorter than tokens / segments
     loss_tokens: int = 2048
 
 
@@ -93,21 +93,28 @@ def pack_documents(
     def run(batches):
         ids_of, task, sequences = encoder(tokenizer), TaskContext.get().partitionId() << 33, 0
         pool: list[tuple] = []  # (doc_id, start, ids, loss tokens, tokens of the document)
+        enough = POOL
 
-        def emit():
-            nonlocal sequences
+        def emit(last=False):
+            """The filled sequences; pieces of the one still open go back to the pool until the last call."""
+            nonlocal sequences, pool
             sizes = np.array([(len(p[2]) // 4, 1, p[3]) for p in pool], np.int64)
             at: dict[int, int] = {}
             out = {k: [] for k in ("doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset")}
-            for k, first, n, bin_no in fill(sizes, most):
-                name, start, ids, _, total = pool[k]
+            placed, again = fill(sizes, most), []
+            still_open = None if last else placed[-1][3]
+            for k, first, n, bin_no in placed:
+                name, start, ids, loss, total = pool[k]
+                if bin_no == still_open:
+                    again.append((name, start + first, ids[4 * first : 4 * (first + n)], min(loss, n), total))
+                    continue
                 offset = at.get(bin_no, 0)
                 at[bin_no] = offset + n
                 row = (name, start + first, ids[4 * first : 4 * (first + n)], total, task + sequences + bin_no, offset)
                 for column, value in zip(out.values(), row, strict=True):
                     column.append(value)
             sequences += len(at)
-            pool.clear()
+            pool = again
             return out
 
         for batch in batches:
@@ -120,10 +127,11 @@ def pack_documents(
                     for start in range(0, total, longest):
                         stop = min(start + longest, total)
                         pool.append((name, start, ids[4 * start : 4 * stop], stop - max(start, min(stop, quiet)), total))
-                        if len(pool) == POOL:
+                        if len(pool) >= enough:
                             yield emit()
+                            enough = len(pool) + POOL
         if pool:
-            yield emit()
+            yield emit(last=True)
 
     kind = dict(rows.dtypes)["doc_id"]
     return map_batches(

@@ -68,6 +68,13 @@ def test_packing_keeps_every_id_once_within_limits(docs, ids, limits):
     assert limits.loss_tokens < limits.tokens or filled > 0.85
 
 
+def test_tiny_documents_leave_little_padding(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, 'a') AS text").coalesce(1)
+    packed = packing.pack_documents(docs, BPE, end_id=1)
+    assert packed.agg(F.sum(F.octet_length("ids") / 4)).first()[0] == 15000
+    assert packed.select("sequence_id").distinct().count() == 8  # 15000 tokens need 7.3
+
+
 def test_prompts_bear_no_loss(spark):
     rows = [(k, "answer here", "a long question " * 10) for k in range(20)]
     df = spark.createDataFrame(rows, "doc_id long, text string, prompt string").coalesce(1)
