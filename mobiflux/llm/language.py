@@ -7,17 +7,16 @@ which a forward pass gives; a text's is the product over its words.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflux.llm.common import map_batches
 
-# Runs of letters, lower-cased; a longer run counts as several words.
+# Runs of letters with their combining marks, lower-cased; a longer run counts as several words.
 MAX_LETTERS = 23
-WORD = re.compile(r"[^\W\d_]{1,%d}" % MAX_LETTERS)
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,%d}" % (MAX_LETTERS - 1))
 MAX_WORDS = 500_000  # word scores remembered per Python worker
 UNSEEN = 1e-7  # probability of a single letter that is no piece
 UNKNOWN = "und"

@@ -121,6 +121,10 @@ def test_languages_of_held_out_texts(spark, docs, no_docs):
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert all((odd[k]["lang_pred"] == "und") == (not any(c.isalpha() for c in t or "")) for k, t in texts.items())
     assert all(0 <= r["score"] <= 1 for r in odd.values())
+    signs = spark.createDataFrame([(1, "½ ² Ⅳ 12 _"), (2, "\u0301 \u093f"), (3, "² the"), (4, "हिन्दी")], "doc_id long, text string")
+    known = {r["doc_id"]: r["lang_pred"] != "und" for r in language.identify(signs, langs, weights, PIECES).collect()}
+    assert known == {1: False, 2: False, 3: True, 4: True}
+    assert language.WORD.findall("हिन्दी e\u0301té²x") == ["हिन्दी", "e\u0301té", "x"]
     nothing = language.learn(no_docs, PIECES)
     assert {r["lang_pred"] for r in language.identify(docs, *nothing, PIECES).collect()} == {"und"}
 
