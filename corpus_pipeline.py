@@ -17,14 +17,18 @@ from mobiflux.llm.jobs import BYTE_BPE
 from mobiflux.session import stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a unique key ``_row``; ids may repeat or be missing.
 
+    A stage's documents are stored, and a scan of the same files deals out the same
+    rows in the same order each time, so the keys need no copy of the documents.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a stored unique key ``_row``; ids may repeat or be missing."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose key isn't among the ``doc_id`` of the rejected ones."""
+    return keyed.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -34,8 +38,9 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the rules, by themselves or on a failing host."""
-    return _without(docs, quality.judge_documents(docs).where("NOT kept"))
+    """Drop documents that fail the rules, by themselves or on a failing host; each row is judged by its own text."""
+    keyed = _keyed(docs)
+    return _without(keyed, quality.judge_documents(keyed, doc_id="_row").where("NOT kept")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +54,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return _without(docs, ngram_join.similar_groups(docs).where("component_id <> doc_id"))
+    """Keep the first document of each group of near copies, whatever their ids; texts without words all stay."""
+    keyed = _keyed(docs)
+    return _without(keyed, ngram_join.similar_groups(keyed, doc_id="_row").where("component_id <> doc_id")).select(docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
