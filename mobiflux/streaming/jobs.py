@@ -65,7 +65,7 @@ def raw_file_stream(
     (An escaped glob such as '\\[Legacy\\]' as the stream's own path makes every
     task of a micro-batch read every file of it.)
     """
-    from mobiflux.sources.archive import OUTPUT_BATCH_ROWS, make_parser, raw_lines_schema
+    from mobiflux.sources.archive import make_parser, raw_lines_schema
     from mobiflux.sources.files import GLOB_SPECIALS, escape_glob, qualified
 
     base = qualified(spark, raw_root).rstrip("/") + "/"
@@ -91,7 +91,7 @@ def raw_file_stream(
         )
         .select("path", "content")
     )
-    parser = make_parser(tuple(columns), tuple(required), len(base), OUTPUT_BATCH_ROWS)
+    parser = make_parser(tuple(columns), tuple(required), len(base))
     return files.mapInArrow(parser, raw_lines_schema(tuple(columns)))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mobiflux.datasets import COLOCATION, DEFAULT_ROOT, MOVEMENT_ADM, MOVEMENT_TILE, POPULATION_TILE, folder_path
 from mobiflux.operators import cleaning, dimensions, quality
 from mobiflux.sources import files as file_sources
-from mobiflux.sources.archive import read_raw_lines
+from mobiflux.sources.archive import read_archived_lines, read_raw_lines
 from mobiflux.sources.tables import RawFolder
 
 
@@ -95,6 +95,46 @@ def test_scan_routes_and_warns(spark, raw_root, caplog):
     assert members[("week1.zip", "d.txt")] is False
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, scratch):
+    root, n = os.path.join(scratch, "raw"), 20_000
+    folder = os.path.join(root, DEFAULT_ROOT, MOVEMENT_ADM.folder)
+    header = "country,date_time,start_polygon_id,end_polygon_id,n_baseline,n_crisis\n"
+    lines = "".join(f'IT,2020-03-01 00:00,"a, ""{k}""",é,{k},{k % 7 or ""}\n' for k in range(1, n + 1))
+    _write(os.path.join(folder, "large + 1%.csv"), "\ufeff" + header + lines)
+    _write(os.path.join(folder, "small.csv"), header + lines[:200].rsplit("\n", 1)[0])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = _source(spark, root).lines(MOVEMENT_ADM)
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    large = [r for r in rows if r["source_path"].endswith("/large + 1%.csv")]
+    assert len({r["task"] for r in large}) > 5
+    assert sorted(r["row_no"] for r in large) == list(range(1, n + 1))
+    assert all(r["start_polygon_id"] == f'a, "{r["row_no"]}"' and r["n_crisis"] == str(r["row_no"] % 7 or "") for r in large)
+    assert sorted(r["row_no"] for r in rows if r["source_path"].endswith("/small.csv")) == list(range(1, len(rows) - n + 1))
+
+
+def test_members_are_streamed_one_per_task(spark, scratch):
+    root, n = os.path.join(scratch, "raw"), 5000
+    text = MOVE_A.split("\n")[0] + "\n" + "".join(f"IT,2020-03-01 00:00,{k},2,,{k}\n" for k in range(1, n + 1))
+    _zip(os.path.join(root, DEFAULT_ROOT, MOVEMENT_ADM.folder, "two.zip"), {"a.csv": text, "b.csv": text, "none.csv": ""})
+    columns = MOVEMENT_ADM.raw_fields
+    found = read_archived_lines(spark, root, folder_path(MOVEMENT_ADM), columns, block_bytes=10_000)  # far less than a member
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    tasks = {m: {r["task"] for r in rows if r["source_member"] == m} for m in ("a.csv", "b.csv")}
+    assert [len(t) for t in tasks.values()] == [1, 1] and tasks["a.csv"] != tasks["b.csv"]
+    assert sorted((r["row_no"], r["start_polygon_id"], r["n_baseline"]) for r in rows) == sorted((k, str(k), "") for k in range(1, n + 1) for _ in "ab")
+
+
+def test_short_lines_fail_the_read(spark, scratch):
+    folder = os.path.join(scratch, "raw", DEFAULT_ROOT, MOVEMENT_ADM.folder)
+    _write(os.path.join(folder, "short.csv"), MOVE_A + "IT,2020-03-01 00:00,1\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        _source(spark, os.path.join(scratch, "raw")).lines(MOVEMENT_ADM).collect()
+
+
 def test_missing_required_column_names_the_file(spark, scratch):
     root = os.path.join(scratch, "raw")
     _write(
