@@ -14,9 +14,11 @@ tables; the test suite compares the jobs against them.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflux.datasets import (
@@ -32,11 +34,13 @@ from mobiflux.operators import (
     cleaning,
     crosswalk,
     dimensions,
+    epidemic,
     graph,
     health,
     models,
     quality,
     rollups,
+    spatial,
     transitions,
 )
 from mobiflux.functions import parse_slot
@@ -49,6 +53,9 @@ from mobiflux.sources.lookup import lookup_text
 from mobiflux.sources.tables import RawTables
 
 
+log = logging.getLogger(__name__)
+
+
 def _raw(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(spark, folder)
 
@@ -283,6 +290,24 @@ def ref_tile(spark: SparkSession, folder: str, warehouse_root: str | None = None
     return _warehouse(spark, warehouse_root).write_table("ref_tile", dim)
 
 
+def tile_movement_by_province(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    """Province flows derived from tile movement, each tile placed in the province of its nearest region.
+
+    Stores each located tile's province as ``tile_province`` and the flows as ``movement_tile_prov``,
+    and logs how many movement rows are left out because a tile has no province.
+    """
+    raw, wh = _raw(spark, folder), _warehouse(spark, warehouse_root)
+    regions = spatial.located_regions(dimensions.ref_adm(raw.lines(COLOCATION)), crosswalk.fbid2id(lookup_table(spark, folder)))
+    tiles = wh.write_table("tile_province", spatial.nearest_province(dimensions.ref_tile(raw.lines(POPULATION_TILE)), regions))
+    seen = Observation(f"tile_rows_{uuid.uuid4().hex[:8]}")
+    left_out = F.count_if(F.col("start_id").isNull() | F.col("end_id").isNull())
+    resolved = spatial.resolve_tiles(movement_tile_table(spark, folder), tiles)
+    resolved = resolved.observe(seen, F.count("*").alias("rows"), left_out.alias("left_out"))
+    flows = wh.write_table("movement_tile_prov", spatial.province_flows(resolved))
+    log.warning("%d of %d tile movement rows left out: a tile has no province", seen.get["left_out"], seen.get["rows"])
+    return flows
+
+
 # ---------------------------------------------------------------- quality
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
@@ -343,6 +368,16 @@ def covid_prov_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
     return health.covid_prov_weekly_growth(covid_prov_frame(spark, folder))
 
 
+def epidemic_lead_lag(spark: SparkSession, folder: str, max_lag: int = epidemic.MAX_LAG) -> DataFrame:
+    """For every pair of provinces, which one's positives run ahead of the other's, and by how many days."""
+    return epidemic.epidemic_lead_lag(covid_prov_frame(spark, folder), max_lag)
+
+
+def province_exposure_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly exposure of each province to others' positives through co-location."""
+    return epidemic.province_exposure_index(colocation_prov(spark, folder), covid_prov_frame(spark, folder))
+
+
 def lagged_mobility_case_correlation(spark: SparkSession, folder: str, lag_days: int = 14) -> DataFrame:
     return analytics.lagged_mobility_case_correlation(
         movement_prov_totalday_totalfrom(spark, folder), covid_prov_frame(spark, folder), lag_days
@@ -497,6 +532,11 @@ REF_ADM_SQL = dimensions.REF_ADM_SQL_TEMPLATE.format(read_filter=cleaning.read_l
 REF_TILE_SQL = dimensions.REF_TILE_SQL_TEMPLATE.format(
     read_filter=cleaning.read_lines_sql(folder_path(POPULATION_TILE))
 )
+TILE_MOVEMENT_BY_PROVINCE_SQL = spatial.TILE_MOVEMENT_BY_PROVINCE_SQL.format(
+    ref_adm=REF_ADM_SQL, ref_tile=REF_TILE_SQL, fbid2id=FBID2ID_SQL, movement_tile=INGEST_MOVEMENT_TILE_SQL
+)
+EPIDEMIC_LEAD_LAG_SQL = epidemic.EPIDEMIC_LEAD_LAG_SQL.format(covid_prov=COVID_PROV_SQL)
+PROVINCE_EXPOSURE_INDEX_SQL = epidemic.PROVINCE_EXPOSURE_INDEX_SQL.format(colocation_prov=COLOCATION_PROV_SQL, covid_prov=COVID_PROV_SQL)
 UNMATCHED_POLYGON_REPORT_SQL = f"""
 SELECT 'movement_start' AS source, start_polygon_id AS value, COUNT(*) AS n_rows FROM ({cleaning.MOVEMENT_ADM_SQL})
 WHERE start_polygon_id NOT IN (SELECT fb_province_id FROM ({crosswalk.FBID2ID_SQL})) GROUP BY 1, 2
