@@ -8,6 +8,7 @@ materialise goes under the folder the cluster names in ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,4 +82,20 @@ def stored(df: DataFrame, label: str = "rows") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made[id(found)] = path
+    weakref.finalize(found, _made.pop, id(found), None)
+    return found
+
+
+# Folders written by `stored` in this run, by the DataFrame that reads them.
+_made: dict[int, str] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`stored` that nothing reads any more; other DataFrames are left alone."""
+    for df in tables:
+        path = _made.pop(id(df), None)
+        if path:
+            place = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(place, True)
