@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobiflux.session import stored
+from mobiflux.session import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,14 +20,17 @@ def components(links: DataFrame) -> DataFrame:
     pairs = links.select("a", "b").where("a <> b")
     ends = stored(pairs.union(pairs.select("b", "a")).distinct(), "links")
     names = stored(ends.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")), "names")
+    before = names
     while True:
         near = ends.join(names.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
         above = names.select(F.col("id").alias("component"), F.col("component").alias("above"))
         step = names.join(near, "id").join(above, "component")
         least = F.least("component", "near", "above")
         found = stored(step.select("id", least.alias("component"), (least != F.col("component")).alias("moved")), "names")
-        names = found.select("id", "component")
+        discard(before)
+        names, before = found.select("id", "component"), found
         if found.where("moved").isEmpty():
+            discard(ends)
             return names
 
 
@@ -45,6 +48,13 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return groups.join(names, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The merged groups, stored in place of the former ones."""
+    merged = stored(_merged(groups, links), "groups")
+    discard(groups)
+    return merged
+
+
 def connect(
     index: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
@@ -83,7 +93,8 @@ def connect(
         found = stored(verify(tried.select("a", F.col("head.id").alias("b"))), "links")
         n_found = found.count()
         if n_found:
-            groups = stored(_merged(groups, found), "groups")
+            groups = _joined(groups, found)
+        discard(found)
         most = max(most, n_found)
         if n_found <= most // 10:
             break
@@ -99,5 +110,6 @@ def connect(
         pairs = a.join(b, apart & once & fits(left, right) & (may_link or fits)(left, right))
         found = stored(verify(pairs.select(left("id").alias("a"), right("id").alias("b")).distinct()), "links")
         if not found.isEmpty():
-            groups = stored(_merged(groups, found), "groups")
+            groups = _joined(groups, found)
+        discard(members, found)
     return groups

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflux.llm.components import Side, connect
-from mobiflux.session import stored
+from mobiflux.session import discard, stored
 
 SHINGLE = 10  # characters
 MIN_CHARS = 30  # shorter lines carry too little to tell a repeat from a common phrase by themselves
@@ -135,7 +135,9 @@ def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     sketches = stored(_sketches(texts), "sketches")
     index = stored(together.join(sketches.select("id", "n", *map(_coarse, range(COARSE))), "id"), "sketched-lines")
     likely, sure = _may_resemble("coarse", COARSE), _may_resemble("fine", FINE)
-    return connect(index, lambda pairs: _similar(pairs, texts), likely, sure, sketches.drop("n"))
+    groups = connect(index, lambda pairs: _similar(pairs, texts), likely, sure, sketches.drop("n"))
+    discard(together, texts, sketches, index)
+    return groups
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
@@ -161,6 +163,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     every = places_of(docs, doc_id, text, F.col(row) if row else F.xxhash64(text))
     short = every.where("NOT long").groupBy("line_id").agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc"))
     verdicts = stored(verdicts.unionByName(short.where("times > 1").select("line_id", "first_doc", F.lit(True).alias("stays"))))
+    discard(signed, groups, joined, known)
     places = _only(every, verdicts)
     # grouped before the join, so that the join of a very common line can be split
     at = F.sort_array(F.collect_set(F.struct("version", "nth", "place"))).alias("at")

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from mobiflux.llm.common import column_bytes, map_batches
 from mobiflux.llm.components import Side, connect
-from mobiflux.session import stored
+from mobiflux.session import discard, stored
 
 WORDS = 5
 PERCENT = 75  # Jaccard similarity, in hundredths, from which two sets link
@@ -149,7 +149,9 @@ def _groups(sets: DataFrame) -> DataFrame:
         return 1 + F.least(a("n") - a("place"), b("n") - b("place")) >= _least_common(a("n"), b("n"))
 
     index = stored(_indexed(sets).withColumnRenamed("gram", "bucket"), "prefixes")
-    return connect(index, lambda pairs: _verified(_same_spread(pairs, sets), sets), lengths, places)
+    groups = connect(index, lambda pairs: _verified(_same_spread(pairs, sets), sets), lengths, places)
+    discard(index, sets)
+    return groups
 
 
 def _same_spread(pairs: DataFrame, sets: DataFrame) -> DataFrame:
