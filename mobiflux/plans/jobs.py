@@ -477,7 +477,6 @@ _SOURCES = {
     "issname2id": crosswalk.ISSNAME2ID_SQL,
 }
 MOVEMENT_PROV_SQL = rollups.MOVEMENT_PROV_SQL.format(**_SOURCES)
-POPULATION_PROV_SQL = rollups.POPULATION_PROV_SQL.format(**_SOURCES)
 COVID_PROV_SQL = rollups.COVID_PROV_SQL.format(**_SOURCES)
 HEALTH_PROV_ALL_INDICATORS_SQL = rollups.HEALTH_PROV_ALL_INDICATORS_SQL.format(**_SOURCES)
 COLOCATION_PROV_SQL = rollups.COLOCATION_PROV_SQL.format(**_SOURCES)
@@ -549,38 +548,24 @@ WHERE polygon_name NOT IN (SELECT fb_province_name FROM ({crosswalk.FBNAME2ID_SQ
 """
 
 
-def _counts_sql(rows: list[tuple[str, str, str]], with_kind: bool) -> str:
-    parts = []
-    for name, kind, sql in rows:
-        kind_col = f", '{kind}' AS kind" if with_kind else ""
-        parts.append(f"SELECT '{name}' AS name{kind_col}, (SELECT COUNT(*) FROM ({sql})) AS n_rows")
-    return "\nUNION ALL\n".join(parts)
+def _counts_sql(rows: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS name, (SELECT COUNT(*) FROM ({sql})) AS n_rows" for name, sql in rows)
 
 
 _LOADED = [
-    ("movement_adm", "table", cleaning.MOVEMENT_ADM_SQL),
-    ("population_adm", "table", cleaning.POPULATION_ADM_SQL),
+    ("movement_adm", cleaning.MOVEMENT_ADM_SQL),
+    ("population_adm", cleaning.POPULATION_ADM_SQL),
 ] + [
-    (f"iss_{i}", "table", f"SELECT * FROM ({health.HEALTH_SERIES_SQL}) WHERE indicator = '{i}'")
+    (f"iss_{i}", f"SELECT * FROM ({health.HEALTH_SERIES_SQL}) WHERE indicator = '{i}'")
     for i in ("deceduti", "ricoveri", "positivi", "terapia_intensiva")
-] + [("province_lookup", "table", LOAD_PROVINCE_LOOKUP_SQL)]
+] + [("province_lookup", LOAD_PROVINCE_LOOKUP_SQL)]
 _VIEWS = [
-    ("movement_prov_totalfrom", "view", MOVEMENT_PROV_TOTALFROM_SQL),
-    ("movement_prov_totalday", "view", MOVEMENT_PROV_TOTALDAY_SQL),
-    ("movement_prov_totalday_totalfrom", "view", MOVEMENT_PROV_TOTALDAY_TOTALFROM_SQL),
-    ("movement_daily_probabilities", "view", MOVEMENT_DAILY_PROBABILITIES_SQL),
-    ("movement_total_probabilities", "view", MOVEMENT_TOTAL_PROBABILITIES_SQL),
-    ("movement_weekra_probabilities", "view", MOVEMENT_WEEKRA_PROBABILITIES_SQL),
+    ("movement_prov_totalfrom", MOVEMENT_PROV_TOTALFROM_SQL),
+    ("movement_prov_totalday", MOVEMENT_PROV_TOTALDAY_SQL),
+    ("movement_prov_totalday_totalfrom", MOVEMENT_PROV_TOTALDAY_TOTALFROM_SQL),
+    ("movement_daily_probabilities", MOVEMENT_DAILY_PROBABILITIES_SQL),
+    ("movement_total_probabilities", MOVEMENT_TOTAL_PROBABILITIES_SQL),
+    ("movement_weekra_probabilities", MOVEMENT_WEEKRA_PROBABILITIES_SQL),
 ]
-_PREPARED = [
-    ("fbid2id", "table", FBID2ID_SQL),
-    ("fbname2id", "table", FBNAME2ID_SQL),
-    ("issname2id", "table", ISSNAME2ID_SQL),
-    ("movement_prov", "table", MOVEMENT_PROV_SQL),
-    ("population_prov", "table", POPULATION_PROV_SQL),
-    ("covid_prov", "table", COVID_PROV_SQL),
-] + _VIEWS
-LOAD_RAW_EXTRACTS_SQL = _counts_sql(_LOADED, with_kind=False)
-PREPARE_PROVINCE_TABLES_SQL = _counts_sql(_PREPARED, with_kind=True)
-REBUILD_WAREHOUSE_SQL = _counts_sql(_LOADED + _PREPARED, with_kind=True)
-OPEN_WAREHOUSE_SQL = _counts_sql(_VIEWS, with_kind=False)
+LOAD_RAW_EXTRACTS_SQL = _counts_sql(_LOADED)
+OPEN_WAREHOUSE_SQL = _counts_sql(_VIEWS)

@@ -221,10 +221,6 @@ LOAD_POPULATION_TILE_SQL = jobs.INGEST_POPULATION_TILE_SQL
 LOAD_MOVEMENT_TILE_SQL = jobs.INGEST_MOVEMENT_TILE_SQL
 LOAD_COLOCATION_SQL = jobs.INGEST_COLOCATION_SQL
 LOAD_HEALTH_SERIES_SQL = jobs.INGEST_HEALTH_SERIES_SQL
-JOIN_REGION_NAME_SQL = f"""
-SELECT pa.date_time, n.province_id, pa.n_baseline, pa.n_crisis, pa.density_baseline, pa.density_crisis
-FROM ({jobs.INGEST_POPULATION_ADM_SQL}) pa JOIN ({jobs.FBNAME2ID_SQL}) n ON n.fb_province_name = pa.polygon_name
-"""
 JOIN_HEALTH_KEY_SQL = f"""
 SELECT k.province_id, s.date_time, s.cases
 FROM ({jobs.INGEST_HEALTH_SERIES_SQL}) s JOIN ({jobs.ISSNAME2ID_SQL}) k ON k.iss_province_name = s.province

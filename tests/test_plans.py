@@ -40,6 +40,8 @@ def test_rebuild_twice_gives_the_same_relations(spark, sf_small, scratch):
     assert first == second
     assert mp_first == mp_second
     assert len(first) == 19
+    stored = [n for n in first if n not in refresh.VIEW_NAMES]
+    assert {n: Warehouse(spark, root).table(n).count() for n in stored} == {n: first[n] for n in stored}
     opened = {r["name"]: r["n_rows"] for r in refresh.open_warehouse(spark, root).collect()}
     assert opened == {k: v for k, v in first.items() if k in refresh.VIEW_NAMES}
     assert spark.table("movement_daily_probabilities").count() == first["movement_daily_probabilities"]
