@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
+# Text encoded at once; a quarter of it saves 150 MB per Python worker and takes about a tenth more time.
+PART = 4_000_000
 # Pieces remembered per Python worker, about 150 bytes each.
 MAX_PIECES = 1_000_000
 
@@ -71,7 +73,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def in_parts(values: list, sizes: list[int], limit: int = 500_000):
+def in_parts(values: list, sizes: list[int], limit: int = PART):
     """Slices of ``values`` of about ``limit`` bytes, one value at least, so memory follows the part and not the batch."""
     start, held = 0, 0
     for k, size in enumerate(sizes):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflux.llm.common import map_batches
-from mobiflux.llm.encoding import encoder, in_parts
+from mobiflux.llm.encoding import PART, encoder, in_parts
 
 # Pieces weighed against each other; bounds a task's memory and time, not the input.
 POOL = 1024
@@ -74,6 +74,7 @@ def pack_documents(
     doc_id: str = "doc_id",
     text: str = "text",
     prompt: str | None = None,
+    at_once: int = PART,
 ) -> DataFrame:
     """Encode every document, end it with ``end_id`` and pack all ids into sequences.
 
@@ -82,7 +83,7 @@ def pack_documents(
     ``prompt``, a column put before the text, bear no loss. NULL and empty texts
     consist of the end id; repeated rows are packed each; row order and ties
     only affect which sequence a piece lands in. Each task packs what it reads,
-    so nothing is shuffled.
+    so nothing is shuffled. It encodes about ``at_once`` characters at once.
     """
     body = [F.col(doc_id).alias("doc_id"), F.col(text).alias("text")]
     rows = docs.select(*body, (F.col(prompt) if prompt else F.lit(None).cast("string")).alias("prompt"))
@@ -119,7 +120,7 @@ def pack_documents(
 
         for batch in batches:
             names, texts, prompts = (batch[c].to_pylist() for c in ("doc_id", "text", "prompt"))
-            for part in in_parts(texts, [len(t or "") + len(p or "") for t, p in zip(texts, prompts, strict=True)]):
+            for part in in_parts(texts, [len(t or "") + len(p or "") for t, p in zip(texts, prompts, strict=True)], at_once):
                 heads = ids_of.encode(prompts[part]) if prompt else [b""] * len(texts[part])
                 for name, head, tail in zip(names[part], heads, ids_of.encode(texts[part]), strict=True):
                     ids, quiet = head + tail + end, len(head) // 4
