@@ -70,8 +70,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packing.pack_documents(docs, tokenizer_path(BYTE_BPE), end_id=1)
+    """Pack the documents' tokens into training sequences, in small parts: the stages before have left executors less memory."""
+    return packing.pack_documents(docs, tokenizer_path(BYTE_BPE), end_id=1, at_once=1_000_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
