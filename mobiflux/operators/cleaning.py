@@ -68,10 +68,15 @@ def typed_columns(spec: DatasetSpec) -> list[Column]:
     return out
 
 
+def is_loadable(spec: DatasetSpec, root: str | None = DEFAULT_ROOT) -> Column:
+    """True for read lines of the dataset's folder that pass the country and measure filters."""
+    passes = is_read_member("source_path", "source_member") & (F.col("country") == F.lit(spec.country)) & is_present(spec.required)
+    return passes if root is None else lies_directly_in("source_path", folder_path(spec, root)) & passes
+
+
 def loadable(raw: DataFrame, spec: DatasetSpec, root: str | None = DEFAULT_ROOT) -> DataFrame:
-    """Read lines of the dataset's folder that pass the country and measure filters."""
-    lines = read_lines(raw, folder_path(spec, root) if root is not None else None)
-    return lines.where((F.col("country") == F.lit(spec.country)) & is_present(spec.required))
+    """The lines for which :func:`is_loadable` holds."""
+    return raw.where(is_loadable(spec, root))
 
 
 def clean(raw: DataFrame, spec: DatasetSpec, root: str | None = DEFAULT_ROOT) -> DataFrame:

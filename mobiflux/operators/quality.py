@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobiflux.functions import epoch_micros_ntz, is_present
-from mobiflux.operators.cleaning import SOURCE_COLUMNS, read_lines
+from mobiflux.datasets import ALL_DATASETS, DEFAULT_ROOT, FILE_DATE, DatasetSpec, folder_path
+from mobiflux.functions import base_name, epoch_micros_ntz, is_present
+from mobiflux.operators.cleaning import SOURCE_COLUMNS, is_loadable, read_lines, read_lines_sql
 from mobiflux.session import sized_broadcast
 
 FILE_KEY = ["source_path", "source_member"]
@@ -58,19 +59,41 @@ def duplicate_raw_lines(raw: DataFrame) -> DataFrame:
     ).where(F.col("n_repeats") > 0)
 
 
-def file_fingerprints(raw: DataFrame, dataset: str) -> DataFrame:
-    """One row per file: line count and two order-independent 64-bit content hashes.
+def file_fingerprints(raw: DataFrame, dataset: str, *more: Column) -> DataFrame:
+    """One row per file: line count and an order-independent fingerprint of its lines, then ``more`` aggregates.
 
     Each line is hashed with its row number, so equal fingerprints mean equal
-    values at every row number (up to a negligible 128-bit collision chance).
+    values at every row number (up to a negligible 128-bit collision chance). Halves of the
+    hashes are summed, so that lines stored twice still count and no sum overflows.
     """
     content = [c for c in raw.columns if c not in SOURCE_COLUMNS]
-    h1, h2 = _line_hashes(raw, ["row_no", *content])
-    return raw.groupBy(*FILE_KEY).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.bit_xor(h1).alias("_h1"),
-        F.bit_xor(h2).alias("_h2"),
-    ).select(F.lit(dataset).alias("dataset"), *FILE_KEY, "n_lines", "_h1", "_h2")
+    halves = [half for h in _line_hashes(raw, ["row_no", *content]) for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+    prints = F.struct(*(F.sum(half).alias(f"_h{k}") for k, half in enumerate(halves))).alias("_print")
+    found = raw.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("n_lines"), prints, *more)
+    return found.select(F.lit(dataset).alias("dataset"), *found.columns)
+
+
+def _file_order() -> Column:
+    """Files by path, then member, a loose file (NULL member) first."""
+    return F.struct(F.col("source_path"), F.col("source_member").isNotNull().alias("_has_member"), F.col("source_member"))
+
+
+def delivered_files(raw: DataFrame, spec: DatasetSpec, root: str | None = DEFAULT_ROOT) -> DataFrame:
+    """Each read file of a dataset, and whether it is kept: of files with equal lines only the first is.
+
+    Columns: dataset, source_path, source_member, n_lines, n_loadable (lines that pass the
+    loader's filters), kept, first (the kept file that it equals). Files of a dataset
+    whose date is only in their name are copies only if that date is equal too.
+    """
+    loads = F.count_if(is_loadable(spec, root)).alias("n_loadable")
+    files = file_fingerprints(read_lines(raw), spec.table, loads)
+    dated = any(f.kind == FILE_DATE for f in spec.fields)
+    named = [F.substring_index(base_name(F.coalesce("source_member", "source_path")), "_", -1)] if dated else []
+    first = F.min(_file_order()).over(Window.partitionBy("n_lines", "_print", *named))
+    found = files.withColumn("_first", first)
+    kept = F.col("_first.source_path").eqNullSafe(F.col("source_path")) & F.col("_first.source_member").eqNullSafe(F.col("source_member"))
+    first_file = F.struct("_first.source_path", "_first.source_member").alias("first")
+    return found.select("dataset", *FILE_KEY, "n_lines", "n_loadable", kept.alias("kept"), first_file)
 
 
 def duplicate_files(tables: dict[str, DataFrame]) -> DataFrame:
@@ -83,16 +106,13 @@ def duplicate_files(tables: dict[str, DataFrame]) -> DataFrame:
     prints = reduce(DataFrame.unionByName, [file_fingerprints(df, name) for name, df in tables.items()])
     # One row per file from here on; a window over each fingerprint group counts the
     # copies and finds the first file without joining the fingerprints to themselves.
-    group = Window.partitionBy("dataset", "n_lines", "_h1", "_h2")
-    order_key = F.struct(
-        F.col("source_path"), F.col("source_member").isNotNull().alias("_has_member"), F.col("source_member")
-    )
+    group = Window.partitionBy("dataset", "n_lines", "_print")
     marked = prints.select(
         "dataset",
         "source_path",
         "source_member",
         F.count(F.lit(1)).over(group).alias("copies"),
-        F.min(order_key).over(group).alias("_first"),
+        F.min(_file_order()).over(group).alias("_first"),
     )
     return marked.where(F.col("copies") >= 2).select(
         "dataset",
@@ -209,3 +229,23 @@ g AS (SELECT dataset, n_lines, h, COUNT(*) AS copies,
 SELECT f.dataset, f.source_path AS path, f.source_member AS member, g.copies, g.first_path, g.first_member
 FROM f JOIN g USING (dataset, n_lines, h)
 """
+
+
+def _delivered_sql(spec: DatasetSpec, table: str) -> str:
+    cols = ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in LINE_TABLE_COLUMNS[table].split())
+    date = "regexp_extract(coalesce(source_member, source_path), '[^_/]*$')" if table == "colocation_rows" else "''"
+    return f"""
+SELECT '{spec.table}' AS dataset, source_path AS path, source_member AS member, COUNT(*) AS n_lines, {date} AS named,
+       string_agg(concat_ws(chr(1), {cols}), chr(2) ORDER BY row_no, concat_ws(chr(1), {cols})) AS content,
+       COUNT(*) FILTER (WHERE {read_lines_sql(folder_path(spec))} AND country = 'IT' AND {spec.required} <> '') AS n_loadable
+FROM {table} WHERE source_member IS NULL
+  OR (ends_with(source_member, '.csv') AND strpos(source_member, '/') = 0 AND NOT starts_with(source_member, '.'))
+GROUP BY ALL"""
+
+
+_DELIVERED = zip(ALL_DATASETS, ("population_rows", "tile_population_rows", "movement_rows", "tile_movement_rows", "colocation_rows"), strict=True)
+DELIVERED_FILES_SQL = f"""
+WITH files AS ({" UNION ALL ".join(_delivered_sql(*d) for d in _DELIVERED)}),
+marked AS (SELECT *, row_number() OVER (PARTITION BY dataset, named, content ORDER BY path, member NULLS FIRST) = 1 AS kept FROM files)
+SELECT dataset, path, member, n_lines, kept, CASE WHEN kept THEN n_loadable ELSE 0 END AS n_loaded FROM marked
+"""

@@ -37,6 +37,7 @@ from mobiflux.operators import (
     epidemic,
     graph,
     health,
+    hotspots,
     models,
     quality,
     rollups,
@@ -279,6 +280,10 @@ def tile_pair_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.tile_pair_heavy_hitters(movement_tile_table(spark, folder))
 
 
+def tile_hotspot_days(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.tile_hotspot_days(population_tile_table(spark, folder))
+
+
 # ---------------------------------------------------------------- dimensions
 def ref_adm(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     dim = dimensions.ref_adm(_raw(spark, folder).lines(COLOCATION))
@@ -438,6 +443,13 @@ def load_raw_extracts(spark: SparkSession, folder: str, warehouse_root: str | No
     return refresh.load_raw_extracts(spark, _raw(spark, folder), warehouse_root or scratch_path(spark, "warehouse"))
 
 
+def load_deduplicated_extracts(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    """All five datasets with resent copies of files set aside; one row per read file."""
+    from mobiflux.plans import refresh
+
+    return refresh.load_deduplicated_extracts(spark, _raw(spark, folder), warehouse_root or scratch_path(spark, "warehouse"))
+
+
 def rebuild_warehouse(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     from mobiflux.plans import refresh
 
@@ -523,6 +535,7 @@ HEALTH_SERIES_GAPS_SQL = health.HEALTH_SERIES_GAPS_SQL.format(**_SOURCES)
 INGEST_REJECTS_BY_FILE_SQL = quality.INGEST_REJECTS_BY_FILE_SQL
 DUPLICATE_RAW_LINES_SQL = quality.DUPLICATE_RAW_LINES_SQL
 DUPLICATE_FILES_SQL = quality.DUPLICATE_FILES_SQL
+LOAD_DEDUPLICATED_EXTRACTS_SQL = quality.DELIVERED_FILES_SQL
 LATE_ARRIVALS_BY_DAY_SQL = quality.LATE_ARRIVALS_BY_DAY_SQL.format(
     movement_filter=cleaning.read_lines_sql(folder_path(MOVEMENT_ADM))
     + " AND country = 'IT' AND n_crisis IS NOT NULL AND n_crisis <> ''"
@@ -534,6 +547,7 @@ REF_TILE_SQL = dimensions.REF_TILE_SQL_TEMPLATE.format(
 TILE_MOVEMENT_BY_PROVINCE_SQL = spatial.TILE_MOVEMENT_BY_PROVINCE_SQL.format(
     ref_adm=REF_ADM_SQL, ref_tile=REF_TILE_SQL, fbid2id=FBID2ID_SQL, movement_tile=INGEST_MOVEMENT_TILE_SQL
 )
+TILE_HOTSPOT_DAYS_SQL = hotspots.TILE_HOTSPOT_DAYS_SQL.format(population_tile=INGEST_POPULATION_TILE_SQL)
 EPIDEMIC_LEAD_LAG_SQL = epidemic.EPIDEMIC_LEAD_LAG_SQL.format(covid_prov=COVID_PROV_SQL)
 PROVINCE_EXPOSURE_INDEX_SQL = epidemic.PROVINCE_EXPOSURE_INDEX_SQL.format(colocation_prov=COLOCATION_PROV_SQL, covid_prov=COVID_PROV_SQL)
 UNMATCHED_POLYGON_REPORT_SQL = f"""

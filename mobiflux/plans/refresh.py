@@ -4,6 +4,7 @@
   and the crosswalk into typed tables.
 * :func:`prepare_province_tables` - crosswalk maps, the three province tables and
   the six published views over the stored ``movement_prov``.
+* :func:`load_deduplicated_extracts` - all datasets with resent files counted once.
 * :func:`rebuild_warehouse` - both, end to end.
 * :func:`open_warehouse` - re-register the views over stored tables.
 * :func:`incremental_refresh_movement_prov` - merge files that arrived after a
@@ -16,15 +17,17 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflux.datasets import BY_TABLE, DEFAULT_ENABLED, HEALTH_INDICATORS, folder_path
 from mobiflux.functions import month_of
-from mobiflux.operators import cleaning, crosswalk, rollups, transitions
+from mobiflux.operators import cleaning, crosswalk, quality, rollups, transitions
 from mobiflux.operators.health import clean_health_series
 from mobiflux.plans.warehouse import Warehouse
+from mobiflux.session import sized_broadcast
 from mobiflux.sources import files as file_sources
 from mobiflux.sources.keyed import scan_keyed_files, warn_missing
 from mobiflux.sources.lookup import lookup_text
@@ -44,8 +47,6 @@ VIEW_NAMES = (
 
 def count_each(relations: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several relations from a single job (one aggregate branch each)."""
-    from functools import reduce
-
     if not relations:
         return {}
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in relations.items()]
@@ -99,6 +100,36 @@ def ingest_dataset(wh: Warehouse, source, table: str) -> tuple[DataFrame | None,
     return wh.write_counted(table, typed)
 
 
+def _of_files(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Lines joined to (source_path, source_member) of files; a missing member means a loose file."""
+    listed = sized_broadcast(files.withColumnsRenamed({"source_path": "_path", "source_member": "_member"}))
+    same = (F.col("source_path") == F.col("_path")) & F.col("source_member").eqNullSafe(F.col("_member"))
+    return lines.join(listed, same, how).drop("_path", "_member")
+
+
+def load_deduplicated_extracts(spark: SparkSession, source, warehouse_root: str, enabled=tuple(BY_TABLE)) -> DataFrame:
+    """Load datasets with every delivered file counted once; one report row per read file.
+
+    Providers resend files, and both copies would count. Of files with equal lines
+    the first one is loaded into the dataset's typed table. The lines of the others go as
+    delivered, with the file that they repeat, into ``quarantine_<table>``. All tables are full
+    refreshes. The report has dataset, path, member, n_lines, kept and n_loaded.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    reports = []
+    for table in enabled:
+        spec = BY_TABLE[table]
+        lines = source.lines(spec)
+        files = wh.write_table(f"files_{table}", quality.delivered_files(lines, spec, source.root))
+        copies = files.where("NOT kept").select("source_path", "source_member", F.col("first").alias("copy_of"))
+        wh.write_table(table, cleaning.clean(_of_files(lines, copies.drop("copy_of"), "left_anti"), spec, source.root))
+        wh.write_table(f"quarantine_{table}", _of_files(lines, copies, "inner"))
+        n_loaded = F.when(F.col("kept"), F.col("n_loadable")).otherwise(0)
+        file = (F.col("source_path").alias("path"), F.col("source_member").alias("member"))
+        reports.append(files.select("dataset", *file, "n_lines", "kept", n_loaded.alias("n_loaded")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def ingest_health(wh: Warehouse, source) -> dict[str, int]:
     """Load the series of listed keys into ``iss_<indicator>`` tables; rows of each that is stored.
 
@@ -244,7 +275,6 @@ def incremental_refresh_movement_prov(
     with the same cutoff rewrites the same months with the same rows.
     """
     from mobiflux.datasets import DEFAULT_ROOT, MOVEMENT_ADM
-    from mobiflux.session import sized_broadcast
 
     wh = Warehouse(spark, warehouse_root)
     root = DEFAULT_ROOT if root is None else root

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobiflux.datasets import MOVEMENT_ADM
-from mobiflux.operators import cleaning, rollups
+from mobiflux.operators import cleaning, quality, rollups
 from mobiflux.plans import jobs, refresh
 from mobiflux.plans.warehouse import Warehouse
 from mobiflux.sources.lookup import lookup_text
@@ -109,3 +109,32 @@ def test_open_views_survive_an_incremental_refresh(spark, scratch):
     assert sorted(r["n"] for r in wh.table("t").collect()) == [3, 9]
     wh.write_table("t", rows.where("false"), ["part"])
     assert wh.table("t").count() == 0
+
+
+def test_resent_files_are_loaded_once_and_set_aside(spark, sf_small, scratch):
+    root = os.path.join(scratch, "wh")
+    wh = Warehouse(spark, root)
+    for _ in range(2):  # a rerun gives the same tables
+        files = [r.asDict() for r in jobs.load_deduplicated_extracts(spark, sf_small, root).collect()]
+        assert any(not f["kept"] for f in files)
+        for table in {f["dataset"] for f in files}:
+            own = [f for f in files if f["dataset"] == table]
+            assert wh.table(table).count() == sum(f["n_loaded"] for f in own)
+            assert wh.table(f"quarantine_{table}").count() == sum(f["n_lines"] for f in own if not f["kept"])
+            assert wh.table(f"quarantine_{table}").where("copy_of.source_path IS NULL").count() == 0
+
+
+def test_files_are_copies_only_if_every_line_is_equal(spark):
+    columns = "source_path string, source_member string, row_no long, country string, n_crisis string"
+    rows = [(p, None, k, "IT", n) for p, ns in {"b.csv": "12", "a.csv": "12", "c.csv": "21"}.items() for k, n in enumerate(ns)]
+    # stored twice, the lines of two unlike files must not cancel out
+    rows += 2 * [("d.csv", None, 0, "IT", "3"), ("e.csv", None, 0, None, None)]
+    files = quality.delivered_files(spark.createDataFrame(rows, columns), MOVEMENT_ADM, root=None)
+    found = {r["source_path"]: (r["kept"], r["first"]["source_path"], r["n_lines"], r["n_loadable"]) for r in files.collect()}
+    assert found == {
+        "a.csv": (True, "a.csv", 2, 2),
+        "b.csv": (False, "a.csv", 2, 2),
+        "c.csv": (True, "c.csv", 2, 2),
+        "d.csv": (True, "d.csv", 2, 2),
+        "e.csv": (True, "e.csv", 2, 0),
+    }
