@@ -57,12 +57,13 @@ _MPL = (
 )
 
 
-def _gnu(name: str, version: str, work: str = "program") -> str:
-    """The header that the GNU licences ask to put into each file."""
+def _gnu(name: str, version: str, work: str = "program", later: bool = True) -> str:
+    """The header that the GNU licences ask to put into each file, for this version only or for later ones too."""
+    versions = f"either version {version} of the License, or (at your option) any later version" if later else f"version {version} of the License"
     return (
         f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
-        f"General Public License as published by the Free Software Foundation; either version {version} of the License, "
-        f"or (at your option) any later version. This {work} is distributed in the hope that it will be useful, but "
+        f"General Public License as published by the Free Software Foundation; {versions}. "
+        f"This {work} is distributed in the hope that it will be useful, but "
         "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
         f"PURPOSE. See the GNU {name} General Public License for more details."
     )
@@ -80,4 +81,9 @@ TEXTS = [
     ("AGPL-3.0-or-later", _gnu("Affero", "3")),
     ("LGPL-2.1-or-later", _gnu("Lesser", "2.1", "library")),
     ("LGPL-3.0-or-later", _gnu("Lesser", "3", "library")),
+    ("GPL-2.0-only", _gnu("", "2", later=False)),
+    ("GPL-3.0-only", _gnu("", "3", later=False)),
+    ("AGPL-3.0-only", _gnu("Affero", "3", later=False)),
+    ("LGPL-2.1-only", _gnu("Lesser", "2.1", "library", later=False)),
+    ("LGPL-3.0-only", _gnu("Lesser", "3", "library", later=False)),
 ]

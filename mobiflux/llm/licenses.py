@@ -73,9 +73,9 @@ def license_lines(
 ) -> DataFrame:
     """(doc_id, line_no, license, dice) of every passage that resembles a template; line_no, from 0, is where it starts.
 
-    ``templates`` has columns license and text. Of overlapping passages the one
-    with the most bigrams of its template counts, then the most similar, then the
-    first by name. NULL and empty texts have no passages; templates of a single
+    ``templates`` has columns license and text. Passages are chosen best first: those
+    with the most bigrams of their template, then the most similar, then the first
+    by name; what overlaps a chosen one is left out. NULL and empty texts have no passages; templates of a single
     word match nothing; repeated rows come back as one.
     """
     known = templates.select("license", bigrams(F.col("text")).alias("t")).where(F.size("t") > 0)
@@ -114,8 +114,10 @@ def license_lines(
     found = found.where(F.col("best.dice") >= similarity).select("doc_id", "version", "license", "best.*")
     passage = F.struct((-F.col("n")).alias("rank"), (-F.col("dice")).alias("far"), "license", "start", "end")
     every = found.groupBy("doc_id", "version").agg(F.collect_set(passage).alias("all"))
-    better = lambda x, y: (y < x) & (y["start"] <= x["end"]) & (x["start"] <= y["end"])
-    kept = F.filter("all", lambda x: ~F.exists("all", lambda y: better(x, y)))
+    meets = lambda x, y: (y["start"] <= x["end"]) & (x["start"] <= y["end"])
+    # best first, each passage stays unless it overlaps one that stays
+    choose = lambda kept, x: F.when(F.exists(kept, lambda y: meets(x, y)), kept).otherwise(F.concat(kept, F.array(x)))
+    kept = F.aggregate(F.array_sort("all"), F.slice("all", 1, 0), choose)
     every = every.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), kept.alias("kept"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     # counts instead of texts keep what is shuffled small

@@ -164,3 +164,21 @@ def test_license_texts_and_wrapped_notices(spark):
     found = {(r["doc_id"], r["line_no"], r["license"]) for r in licenses.license_lines(df, licenses.notices(spark)).collect()}
     want = {(k, 2, name) for k, name in enumerate(texts)} | {(100, 1, "BSD-3-Clause"), (101, 0, "BSD-3-Clause")}
     assert found == want | {(102, k, "MIT") for k in range(3)}
+
+
+def test_headers_for_one_version_only(spark):
+    later = dict(licenses.TEXTS)["GPL-2.0-or-later"]
+    only = later.replace("; either version 2 of the License, or (at your option) any later version.", "; version 2 of the License.")
+    short = only.replace("License as published by the Free Software Foundation; version 2 of the License.", "License version 2 as published by the Free Software Foundation.")
+    assert len({later, only, short}) == 3
+    df = spark.createDataFrame(list(enumerate((later, only, short))), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in licenses.license_lines(df, licenses.notices(spark)).collect()}
+    assert found == {(0, "GPL-2.0-or-later"), (1, "GPL-2.0-only"), (2, "GPL-2.0-only")}
+
+
+def test_a_passage_yields_only_to_chosen_ones(spark):
+    words = [f"w{k}" for k in range(26)]
+    parts = {"long": words[:12], "middle": words[9:20], "short": words[18:26]}  # each overlaps the next
+    templates = spark.createDataFrame([(name, " ".join(part)) for name, part in parts.items()], "license string, text string")
+    df = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert {r["license"] for r in licenses.license_lines(df, templates).collect()} == {"long", "short"}
