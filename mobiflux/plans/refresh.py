@@ -16,18 +16,17 @@ Each returns a small report DataFrame (relation name, kind, row count).
 from __future__ import annotations
 
 import logging
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflux.datasets import BY_TABLE, DEFAULT_ENABLED, HEALTH_INDICATORS, folder_path
+from mobiflux.datasets import BY_TABLE, DEFAULT_ENABLED, DEFAULT_ROOT, HEALTH_INDICATORS, MOVEMENT_ADM, folder_path
 from mobiflux.functions import month_of
 from mobiflux.operators import cleaning, crosswalk, quality, rollups, transitions
 from mobiflux.operators.health import clean_health_series
 from mobiflux.plans.warehouse import Warehouse
-from mobiflux.session import sized_broadcast
+from mobiflux.session import sized_broadcast, stored
 from mobiflux.sources import files as file_sources
 from mobiflux.sources.keyed import scan_keyed_files, warn_missing
 from mobiflux.sources.lookup import lookup_text
@@ -35,6 +34,7 @@ from mobiflux.sources.lookup import lookup_text
 log = logging.getLogger(__name__)
 
 MONTH = "month"  # partition column of movement_prov: first day of the month
+FILE_SUMS = "movement_file_sums"
 VIEW_NAMES = (
     "movement_prov_totalfrom",
     "movement_prov_totalday",
@@ -255,51 +255,55 @@ def open_warehouse(spark: SparkSession, warehouse_root: str) -> DataFrame:
     return _report(spark, [(n, "view", counts[n]) for n in views], with_kind=False)
 
 
+def add_file_sums(wh: Warehouse, lines: DataFrame, listing: DataFrame, root: str | None) -> None:
+    """Bring ``movement_file_sums`` up to date: what each file adds to each slot and pair of regions.
+
+    The table itself tells which files it holds, so only lines of other listed files
+    are read, and no file is added twice. The first call reads every line.
+    """
+    lines = cleaning.loadable(lines, MOVEMENT_ADM, root)
+    known = wh.table(FILE_SUMS) if wh.has_table(FILE_SUMS) else None
+    if known is not None:
+        listed = listing.select(F.col("path").alias("source_path"), F.col("member").alias("source_member"))
+        listed = cleaning.read_lines(listed, folder_path(MOVEMENT_ADM, root) if root is not None else None)
+        new = stored(_of_files(listed, known.select("source_path", "source_member").distinct(), "left_anti"), "new-files")
+        first, last = new.agg(F.min("source_path"), F.max("source_path")).first()
+        if first is None:
+            return
+        # the range of paths reaches the scan, which skips what lies outside
+        lines = _of_files(lines.where(F.col("source_path").between(first, last)), new, "left_semi")
+    typed = lines.select("source_path", "source_member", *cleaning.typed_columns(MOVEMENT_ADM))
+    sums = rollups.movement_file_sums(typed).withColumn(MONTH, month_of("date_time"))
+    both = sums if known is None else known.unionByName(sums)
+    wh.write_table(FILE_SUMS, both.repartition(MONTH), partition_by=[MONTH])
+
+
 def incremental_refresh_movement_prov(
     spark: SparkSession,
     movement_lines: DataFrame,
     listing: DataFrame,
     warehouse_root: str,
     cutoff: str,
-    root: str | None = None,
+    root: str | None = DEFAULT_ROOT,
 ) -> DataFrame:
     """Merge files that arrived after ``cutoff`` into the stored ``movement_prov``.
 
     ``cutoff`` is an ISO-8601 instant; give its offset (for example
     '2020-07-01T00:00:00Z') so the session time zone cannot shift it.
 
-    Touched months are those holding any loaded line of a file that arrived after
-    the cutoff. Those months are recomputed from every read file - old and new
-    contributions summed before rounding - and take the place of the same months in
-    a new version of the stored table; other months are taken over as they are. Rerunning
-    with the same cutoff rewrites the same months with the same rows.
+    New files are first added to the stored sums per file (:func:`add_file_sums`). The
+    months that files after the cutoff contribute to are then built anew from these
+    sums, old and new added before rounding, and take the place of the same months in a new
+    version of the stored table; other months are taken over as they are. Rerunning with
+    the same cutoff gives the same rows, also after a run that stopped between the two steps.
     """
-    from mobiflux.datasets import DEFAULT_ROOT, MOVEMENT_ADM
-
     wh = Warehouse(spark, warehouse_root)
-    root = DEFAULT_ROOT if root is None else root
-    lookup = wh.table("province_lookup")
-    cut = F.lit(cutoff).cast("timestamp")
-    new_files = sized_broadcast(
-        listing.where(F.col("modified_at") > cut).select(F.col("path").alias("_p"), F.col("member").alias("_m"))
-    )
-    lines = cleaning.loadable(movement_lines, MOVEMENT_ADM, root)
-    new_lines = lines.join(
-        new_files,
-        (lines["source_path"] == new_files["_p"]) & lines["source_member"].eqNullSafe(new_files["_m"]),
-        "left_semi",
-    )
-    # The touched months are few (bounded by the calendar); as 'yyyy-MM' prefixes of
-    # the raw text they become StringStartsWith filters that reach the scan.
-    prefixes = sorted(r["m"] for r in new_lines.select(F.substring("date_time", 1, 7).alias("m")).distinct().collect())
-    if not prefixes:
-        return stored_movement_prov(wh)
-    in_touched = F.lit(False)
-    for p in prefixes:
-        in_touched = in_touched | F.col("date_time").startswith(p)
-    affected = lines.where(in_touched)
-    typed = affected.select(*cleaning.typed_columns(MOVEMENT_ADM))
-    recomputed = rollups.movement_prov(typed, lookup).withColumn(MONTH, month_of("date_time")).repartition(MONTH)
-    months = [date.fromisoformat(f"{p}-01") for p in prefixes]
-    wh.replace_partitions("movement_prov", recomputed, MONTH, months)
+    add_file_sums(wh, movement_lines, listing, root)
+    sums = wh.table(FILE_SUMS)
+    late = listing.where(F.col("modified_at") > F.lit(cutoff).cast("timestamp"))
+    late = late.select(F.col("path").alias("source_path"), F.col("member").alias("source_member"))
+    months = [r[MONTH] for r in _of_files(sums, late, "left_semi").select(MONTH).distinct().collect()]  # bounded by the calendar
+    if months:
+        rebuilt = rollups.movement_prov(sums.where(F.col(MONTH).isin(months)), wh.table("province_lookup"))
+        wh.replace_partitions("movement_prov", rebuilt.withColumn(MONTH, month_of("date_time")).repartition(MONTH), MONTH, months)
     return stored_movement_prov(wh)

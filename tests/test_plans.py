@@ -86,6 +86,25 @@ def test_incremental_refresh_equals_full_build(spark, sf_small, scratch):
     assert partial < len(want)
     assert once == want
     assert twice == want
+    # files that are already in the sums aren't read again
+    altered = lines.withColumn("n_crisis", F.lit("999"))
+    again = refresh.incremental_refresh_movement_prov(spark, altered, raw.listing(), root, cutoff)
+    assert as_bag(tuple(r) for r in again.collect()) == want
+
+
+def test_files_are_merged_as_they_arrive(spark, sf_small, scratch):
+    raw = RawTables(spark, sf_small)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    lookup = wh.write_table("province_lookup", lookup_text(raw.lookup()))
+    refresh.write_movement_prov(wh, rollups.movement_prov(cleaning.clean(raw.lines(MOVEMENT_ADM).where("false"), MOVEMENT_ADM), lookup))
+    times = ("1970-01-01T00:00:00Z", "2020-06-01T00:00:00Z", "2100-01-01T00:00:00Z")
+    for cutoff, until in zip(times, times[1:]):
+        arrived = raw.listing().where(F.col("modified_at") <= F.lit(until).cast("timestamp")).cache()
+        lines = refresh._of_files(
+            raw.lines(MOVEMENT_ADM), arrived.selectExpr("path AS source_path", "member AS source_member"), "left_semi"
+        )
+        found = refresh.incremental_refresh_movement_prov(spark, lines, arrived, wh.root, cutoff)
+    assert as_bag(tuple(r) for r in found.collect()) == as_bag(duck_over(sf_small).execute(jobs.MOVEMENT_PROV_SQL).fetchall())
 
 
 def test_missing_folders_keep_every_stored_table(spark, sf_small, scratch, monkeypatch):
