@@ -38,6 +38,16 @@ def test_pieces_encode_like_whole_texts():
         assert counter.count(text) == len(counter.model.encode(text)), repr(text)
 
 
+def test_known_words_are_not_encoded_again():
+    encoder = TextEncoder(BPE)
+    encoder.encode(["so many words, so (many) signs."])
+    met, encode = [], encoder._encode
+    encoder._encode = lambda texts: met.extend(texts) or encode(texts)
+    again = encoder.encode(["so many words. so signs, many) words"])[0]
+    assert "".join(met) == ""
+    assert again == encode(["so many words. so signs, many) words"])[0].tobytes()
+
+
 def test_counts(docs, rows, no_docs):
     import sentencepiece
 
