@@ -48,7 +48,7 @@ def places_of(docs: DataFrame, doc_id: str, text: str, version: Column) -> DataF
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Per distinct line: how often and where it first occurs, and its smallest shingle hashes.
+    """Per distinct line: how often and where it first occurs, and its buckets, by bands of its smallest shingle hashes.
 
     Flipping fixed bits of one hash gives each signature place an order of its own.
     """
@@ -63,7 +63,8 @@ def signatures(lines: DataFrame) -> DataFrame:
     hashed = each.select("doc_id", "line_id", (F.col("at") == 0).cast("int").alias("start"), *near)
     flipped = lambda flip: F.least(*(F.col(f"h{k}").bitwiseXOR(F.lit(flip)) for k in range(STRIDE)))
     least = [F.min(flipped(flip)).alias(f"s{k}") for k, flip in enumerate(_FLIPS)]
-    return hashed.groupBy("line_id").agg(F.sum("start").alias("times"), F.min("doc_id").alias("first_doc"), *least)
+    signed = hashed.groupBy("line_id").agg(F.sum("start").alias("times"), F.min("doc_id").alias("first_doc"), *least)
+    return signed.select("line_id", "times", "first_doc", *(_bucket(k).alias(f"bucket{k}") for k in range(BANDS)))
 
 
 def _bucket(band: int) -> Column:
@@ -81,8 +82,8 @@ def _only(lines: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _shingles(line: str) -> Column:
     """Distinct shingle hashes of a line."""
-    at = lambda chars: F.sequence(F.lit(0), (F.octet_length(chars) / 4).cast("int") - SHINGLE)
-    one = lambda chars: F.transform(at(chars), lambda k: F.xxhash64(F.substring(chars, k * 4 + 1, F.lit(4 * SHINGLE))))
+    at = lambda chars: F.sequence(F.lit(1), F.octet_length(chars) - 4 * SHINGLE + 1, F.lit(4))
+    one = lambda chars: F.transform(at(chars), lambda k: F.xxhash64(F.substring(chars, k, F.lit(4 * SHINGLE))))
     # the outer transform encodes a line once, not once per shingle
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), one)[0])
 
@@ -120,16 +121,19 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of lines with at least the wanted Jaccard similarity of their shingles."""
     side = lambda end: texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    both = both.select("a", "b", _shingles("line_a").alias("x"), _shingles("line_b").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
+    # passing through generators, shingles and their overlap are computed once and not wherever the condition names them
+    sets = both.select(F.inline(F.array(F.struct("a", "b", _shingles("line_a").alias("x"), _shingles("line_b").alias("y")))))
+    total, common = F.size("x") + F.size("y"), F.size(F.array_intersect("x", "y"))
+    sizes = sets.select(F.inline(F.array(F.struct("a", "b", total.alias("total"), common.alias("common")))))
+    return sizes.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common"))).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """(id, group) of the distinct lines that share a bucket; similar ones are connected."""
-    buckets = signed.select(F.col("line_id").alias("id"), F.explode(F.array(*(_bucket(k) for k in range(BANDS)))).alias("bucket"))
+    buckets = signed.select(F.col("line_id").alias("id"), F.explode(F.array(*(f"bucket{k}" for k in range(BANDS)))).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    together = stored(buckets.join(shared, "bucket"), "line-buckets")
+    # few buckets are shared: looking them up saves sorting all others
+    together = stored(buckets.join(shared.hint("shuffle_hash"), "bucket"), "line-buckets")
     ids = together.select(F.col("id").alias("line_id")).distinct()
     texts = stored(_only(lines, ids).select("line_id", "line").dropDuplicates(["line_id"]), "lines")
     sketches = stored(_sketches(texts), "sketches")
@@ -161,7 +165,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keepers = known.groupBy("group").agg(F.min(F.struct("first_doc", "line_id")).alias("keep"))
     verdicts = known.join(keepers, "group").select("line_id", "first_doc", (F.col("keep.line_id") == F.col("line_id")).alias("stays"))
     every = places_of(docs, doc_id, text, F.col(row) if row else F.xxhash64(text))
-    short = every.where("NOT long").groupBy("line_id").agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc"))
+    short = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
+    short = short.where((F.char_length("line") < MIN_CHARS) & F.col("line").rlike(r"\S"))
+    short = short.groupBy(F.xxhash64("line").alias("line_id")).agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc"))
     verdicts = stored(verdicts.unionByName(short.where("times > 1").select("line_id", "first_doc", F.lit(True).alias("stays"))))
     discard(signed, groups, joined, known)
     places = _only(every, verdicts)

@@ -103,6 +103,12 @@ def test_recall_of_similar_lines(spark):
     assert all(len({reached[k] for k in range(500) if found.get(name[k]) == g}) == 1 for g in set(found.values()))
 
 
+def test_shingles_of_a_pair_are_computed_once(spark):
+    texts = spark.range(9).selectExpr("id AS line_id", "repeat(string(id), 40) AS line")
+    found = line_dedup._similar(spark.range(9).selectExpr("id AS a", "id AS b"), texts)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_distinct") == 2
+
+
 def test_repeated_rows_keep_one_copy_of_their_lines(spark):
     rng = random.Random(3)
     a, b, c = (sentence(rng, 30) for _ in range(3))
